@@ -25,6 +25,7 @@ from receiptlake.plans import validation as V
 from receiptlake.session import prepare, storage_root
 from receiptlake.sources.exports import read_exports, scan_export_lines as _scan
 from receiptlake.sources.store import TableStore, fingerprint
+from receiptlake.streaming import ingest as S
 
 # Bumped whenever the normalisation rules change, so earlier loads are not reused.
 LOAD_RULES_VERSION = "1"
@@ -235,3 +236,43 @@ def nightly_run(spark: SparkSession, source_dir: str) -> DataFrame:
     report = R.stakeholder_report(t)
     steps.append(("stakeholder_report", "ok", f"{report.count()} report lines"))
     return spark.createDataFrame(steps, "step string, status string, detail string")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_out(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{store_for(spark, source_dir).root}/streams/{name}"
+
+
+def _landing(source_dir: str, collection: str) -> str:
+    return f"{source_dir.rstrip('/')}/{schemas.EXPORT_TABLES[collection]}.parquet"
+
+
+def streaming_receipt_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed receipt rows from the receipt line stream (items and rejects are side outputs)."""
+    out = _stream_out(spark, source_dir, "receipt_ingest")
+    S.ingest_receipts(spark, _landing(source_dir, "receipts"), out)
+    return S.receipts_result(spark, out)
+
+
+def streaming_user_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members table maintained from the member line stream, first line per id."""
+    out = _stream_out(spark, source_dir, "user_ingest")
+    S.ingest_users(spark, _landing(source_dir, "users"), out)
+    return S.users_result(spark, out)
+
+
+def streaming_bad_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item quality findings per receipt, kept current from the receipt line stream."""
+    out = _stream_out(spark, source_dir, "bad_items")
+    S.ingest_bad_items(spark, _landing(source_dir, "receipts"), out)
+    return S.bad_items_result(spark, out)
+
+
+def streaming_monthly_brand_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct receipts per brand name and purchase month, kept current from the receipt stream."""
+    out = _stream_out(spark, source_dir, "brand_receipts")
+    brands = loaded_tables(spark, source_dir).brands
+    S.ingest_brand_receipts(spark, _landing(source_dir, "receipts"), brands, out)
+    return S.brand_receipts_result(spark, out)
