@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from receiptlake import schemas
 from receiptlake.operators import normalize as N
 from receiptlake.operators import profiling as P
+from receiptlake.plans import incremental as I
 from receiptlake.plans import load as L
 from receiptlake.plans import reports as R
 from receiptlake.plans import validation as V
@@ -276,3 +277,18 @@ def streaming_monthly_brand_receipts(spark: SparkSession, source_dir: str) -> Da
     brands = loaded_tables(spark, source_dir).brands
     S.ingest_brand_receipts(spark, _landing(source_dir, "receipts"), brands, out)
     return S.brand_receipts_result(spark, out)
+
+
+# ---------------------------------------------------------------- incremental and merge
+
+
+def incremental_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the export files not loaded before into the incremental tables; row counts after the run."""
+    prepare(spark)
+    store = TableStore(spark, f"{store_for(spark, source_dir).root}/incremental")
+    return I.incremental_load(read_exports(spark, source_dir), store)
+
+
+def upsert_receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per receipt id, the latest modification winning, with its version count."""
+    return I.latest_receipts(I.upsert_receipts_latest(_exports(spark, source_dir)))

@@ -169,12 +169,20 @@ def _parsed_element(e: Column, i: Column) -> Column:
     )
 
 
+def _modify_millis() -> Column:
+    """Raw modifyDate epoch milliseconds; NULL when missing, null, 0 or not a number."""
+    inner = _doc("modifyDate", "$date")
+    millis = F.try_variant_get(inner, "$", "double")
+    return F.when((J.json_type(inner) == "number") & (millis != 0), millis)
+
+
 def receipt_lines(lines: DataFrame) -> DataFrame:
     """Classified receipt lines with typed header columns and their item lists.
 
     ``items`` holds the parsed elements before the first malformed one,
     ``dropped`` that element and every later one as JSON text, and
-    ``n_elements`` the list length (0 when the list is absent or not an array).
+    ``n_elements`` the list length (0 when the list is absent or not an array)
+    and ``modify_ms`` the raw modification time, which orders re-exported versions.
     """
     ok = F.col("parse_status") == "ok"
     arr = F.try_variant_get(F.col("doc"), '$["rewardsReceiptItemList"]', "array<variant>")
@@ -183,6 +191,7 @@ def receipt_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, _invalid_detail(_receipt_rules())).alias("invalid_detail"),
         *[F.when(ok, c).alias(n) for n, c in _receipt_columns().items()],
         F.when(ok, arr).alias("_arr"),
+        F.when(ok, _modify_millis()).alias("modify_ms"),
     )
     parsed = with_list.withColumn("_parsed", F.transform("_arr", _parsed_element))
     cut = F.array_position(F.transform("_parsed", lambda p: p["bad"]), True)
@@ -216,6 +225,7 @@ def receipt_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(keep, F.array().cast(f"array<{ITEM_STRUCT}>")).alias("items"),
         F.coalesce(dropped, F.array().cast(f"array<{DROPPED_STRUCT}>")).alias("dropped"),
         F.when(F.col("parse_status") == "ok", n).otherwise(F.lit(0)).cast("long").alias("n_elements"),
+        "modify_ms",
     )
 
 

@@ -80,19 +80,25 @@ def _constraint_rejects(first: DataFrame, collection: str, table: str) -> DataFr
     )
 
 
-def prepare_load(exports: ExportLines, persist: bool = True) -> PreparedLoad:
-    """Build (lazily) the tables, rejects and dropped items of a full refresh."""
-    cached: list[DataFrame] = []
-    lines = {c: N.classified(exports, c).drop("doc") for c in schemas.COLLECTIONS}
-    if persist:
-        for c in schemas.COLLECTIONS:
-            lines[c] = lines[c].persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(lines[c])
-    first = {c: _first_rows(lines[c], c) for c in schemas.COLLECTIONS}
-    if persist:
-        first["receipts"] = first["receipts"].persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(first["receipts"])
+def _line_rejects(lines: DataFrame) -> DataFrame:
+    return N._rejects_of(lines).select(
+        "collection", "line_id", "export_file", "line_no",
+        F.lit(None).cast("int").alias("position"), "reason", "detail", "body",
+    )
+
+
+def _dropped(receipt_lines: DataFrame) -> DataFrame:
+    return N.surviving(receipt_lines).select(
+        "line_id", "receipt_id", F.explode("dropped").alias("_d")
+    ).select("line_id", "receipt_id", "_d.position", "_d.first_bad", "_d.element")
+
 
+def assemble(first: dict[str, DataFrame], line_rejects: DataFrame, dropped: DataFrame, cached=None) -> PreparedLoad:
+    """Tables and rejects from the first row per key of each collection.
+
+    ``first`` holds, per collection, the output of the first-row step (with
+    the quarantine flag); ``line_rejects`` the malformed and invalid lines.
+    """
     tables = {
         c: first[c].where(~F.col("_quarantine")).select(*schemas.TABLES[c].fieldNames())
         for c in schemas.COLLECTIONS
@@ -102,7 +108,6 @@ def prepare_load(exports: ExportLines, persist: bool = True) -> PreparedLoad:
         "_quarantine", C.violation_flag("items")
     )
     tables["items"] = items.where(~F.col("_quarantine")).select(*schemas.ITEMS.fieldNames())
-
     item_rejects = items.where(F.col("_quarantine")).select(
         F.lit("items").alias("collection"),
         "line_id",
@@ -113,23 +118,29 @@ def prepare_load(exports: ExportLines, persist: bool = True) -> PreparedLoad:
         C.violation_detail("items").alias("detail"),
         F.to_json(F.struct(*[c for c in schemas.ITEMS.fieldNames()])).alias("body"),
     )
-    parts = [
-        N._rejects_of(lines[c]).select(
-            "collection", "line_id", "export_file", "line_no",
-            F.lit(None).cast("int").alias("position"), "reason", "detail", "body",
-        )
-        for c in schemas.COLLECTIONS
-    ]
-    parts += [_constraint_rejects(first[c], c, c) for c in schemas.COLLECTIONS]
-    parts.append(item_rejects)
-    rejects = parts[0]
-    for part in parts[1:]:
-        rejects = rejects.unionByName(part)
-
-    dropped = N.surviving(lines["receipts"]).select(
-        "line_id", "receipt_id", F.explode("dropped").alias("_d")
-    ).select("line_id", "receipt_id", "_d.position", "_d.first_bad", "_d.element")
-    return PreparedLoad(tables=tables, rejects=rejects, dropped=dropped, cached=cached)
+    rejects = line_rejects
+    for c in schemas.COLLECTIONS:
+        rejects = rejects.unionByName(_constraint_rejects(first[c], c, c))
+    rejects = rejects.unionByName(item_rejects)
+    return PreparedLoad(tables=tables, rejects=rejects, dropped=dropped, cached=list(cached or []))
+
+
+def prepare_load(exports: ExportLines, persist: bool = True) -> PreparedLoad:
+    """Build (lazily) the tables, rejects and dropped items of a full refresh."""
+    cached: list[DataFrame] = []
+    lines = {c: N.classified(exports, c).drop("doc") for c in schemas.COLLECTIONS}
+    if persist:
+        for c in schemas.COLLECTIONS:
+            lines[c] = lines[c].persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(lines[c])
+    first = {c: _first_rows(lines[c], c) for c in schemas.COLLECTIONS}
+    if persist:
+        first["receipts"] = first["receipts"].persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(first["receipts"])
+    line_rejects = _line_rejects(lines["users"])
+    for c in ("brands", "receipts"):
+        line_rejects = line_rejects.unionByName(_line_rejects(lines[c]))
+    return assemble(first, line_rejects, _dropped(lines["receipts"]), cached)
 
 
 def full_refresh_load(
