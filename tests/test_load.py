@@ -118,3 +118,16 @@ def test_report_plans_stay_in_the_jvm(spark, data_dir, name):
 def test_brand_join_is_broadcast_after_size_check(spark, data_dir):
     plan = _plan(jobs.top_brands_by_receipts(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_jdbc_column_types_follow_declared_limits():
+    from receiptlake.sources.jdbc import column_types
+
+    users = column_types("users")
+    assert users.startswith("user_id VARCHAR(50), state VARCHAR(10)")
+    assert "active BOOLEAN" in users and "created_date DATE" in users
+    receipts = column_types("receipts", unbounded_text="TEXT")
+    assert "bonus_reason TEXT" in receipts and "total_spent DOUBLE PRECISION" in receipts
+    assert "item_count INTEGER" in receipts
+    items = column_types("items", boolean_type="BIT")
+    assert "description VARCHAR(32000)" in items and "item_id VARCHAR(120)" in items
