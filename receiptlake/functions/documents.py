@@ -11,6 +11,8 @@ stay in whole-stage code generation; nothing here calls back into Python.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,88 +95,117 @@ def string_value(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def bad_object(value: Column) -> Column:
+@dataclass(frozen=True)
+class Field:
+    """A fetched JSON value and its kind (see :func:`json_type`).
+
+    Normalisers fetch every field they need once, in its own projection, and
+    classify it once; rules and typed values then read those columns.
+    """
+
+    value: Column
+    kind: Column
+
+    @property
+    def present(self) -> Column:
+        return self.value.isNotNull()
+
+
+def as_field(value: Column | Field) -> Field:
+    return value if isinstance(value, Field) else Field(value, json_type(value))
+
+
+def bad_object(value: Column | Field) -> Column:
     """Present but null or not an object (the rule for ids and wrappers)."""
-    return value.isNotNull() & (json_type(value) != "object")
+    f = as_field(value)
+    return f.present & (f.kind != "object")
 
 
-def bad_date_wrapper(wrapper: Column) -> Column:
+def bad_date_wrapper(wrapper: Column | Field, inner: Column | Field | None = None) -> Column:
     """A date wrapper that rejects its document.
 
     The wrapper must be an object when present, and its ``$date`` must not
     be a non-empty string, an object or an array.
     """
-    inner = member(wrapper, "$date")
-    kind = json_type(inner)
-    bad_inner = (kind.isin("object", "array")) | (
-        (kind == "string") & (F.coalesce(string_value(inner), F.lit("")) != "")
+    w = as_field(wrapper)
+    d = as_field(inner if inner is not None else member(w.value, "$date"))
+    bad_inner = d.kind.isin("object", "array") | (
+        (d.kind == "string") & (F.coalesce(string_value(d.value), F.lit("")) != "")
     )
-    return bad_object(wrapper) | (wrapper.isNotNull() & F.coalesce(bad_inner, F.lit(False)))
+    return bad_object(w) | (w.present & F.coalesce(bad_inner, F.lit(False)))
 
 
-def epoch_date(wrapper: Column) -> Column:
-    """UTC calendar day of ``{"$date": epoch ms}``.
+def epoch_date(wrapper: Column | Field | None = None, inner: Column | Field | None = None) -> Column:
+    """UTC calendar day of ``{"$date": epoch ms}`` (pass the wrapper or its ``$date``).
 
     NULL when the wrapper or ``$date`` is absent or null, or ``$date`` is 0
     or ''.  Computed from the epoch day number, so the session time zone
     plays no part.
     """
-    millis = F.try_variant_get(member(wrapper, "$date"), "$", "double")
+    d = as_field(inner if inner is not None else member(as_field(wrapper).value, "$date"))
+    millis = F.when(d.kind.isin("number", "boolean"), F.try_variant_get(d.value, "$", "double"))
     day = F.floor(millis / F.lit(MS_PER_DAY)).try_cast("int")
     return F.when((millis != 0) & ~F.isnan(millis), F.date_from_unix_date(day))
 
 
-def _is_number_or_text(value: Column, pattern: str) -> Column:
-    kind = json_type(value)
-    return (kind == "number") | ((kind == "string") & F.regexp_like(string_value(value), F.lit(pattern)))
+def _is_number_or_text(f: Field, pattern: str) -> Column:
+    return (f.kind == "number") | ((f.kind == "string") & F.regexp_like(string_value(f.value), F.lit(pattern)))
 
 
-def bad_amount(value: Column) -> Column:
+def bad_amount(value: Column | Field) -> Column:
     """Present but null, or neither a number nor a decimal string."""
-    return value.isNotNull() & F.coalesce(~_is_number_or_text(value, DECIMAL_TEXT), F.lit(True))
+    f = as_field(value)
+    return f.present & F.coalesce(~_is_number_or_text(f, DECIMAL_TEXT), F.lit(True))
 
 
-def amount_value(value: Column, default: float = 0.0) -> Column:
+def amount_value(value: Column | Field, default: float = 0.0) -> Column:
     """A number or decimal string as a double; ``default`` when absent."""
-    kind = json_type(value)
+    f = as_field(value)
     return (
-        F.when(value.isNull(), F.lit(default))
-        .when(kind == "number", F.try_variant_get(value, "$", "double"))
-        .when(kind == "string", F.trim(string_value(value)).try_cast("double"))
+        F.when(~f.present, F.lit(default))
+        .when(f.kind == "number", F.try_variant_get(f.value, "$", "double"))
+        .when(f.kind == "string", F.trim(string_value(f.value)).try_cast("double"))
     )
 
 
-def quantity_value(value: Column, default: int = 1) -> Column:
+def quantity_value(value: Column | Field, default: int = 1) -> Column:
     """A quantity truncated toward zero; ``default`` when absent.
 
     Numbers are truncated (2.9 gives 2); strings must be whole numbers.
     """
-    kind = json_type(value)
+    f = as_field(value)
     return (
-        F.when(value.isNull(), F.lit(default))
-        .when(kind == "number", F.try_variant_get(value, "$", "int"))
+        F.when(~f.present, F.lit(default))
+        .when(f.kind == "number", F.try_variant_get(f.value, "$", "int"))
         .when(
-            (kind == "string") & F.regexp_like(string_value(value), F.lit(INTEGER_TEXT)),
-            F.trim(string_value(value)).try_cast("int"),
+            (f.kind == "string") & F.regexp_like(string_value(f.value), F.lit(INTEGER_TEXT)),
+            F.trim(string_value(f.value)).try_cast("int"),
         )
     )
 
 
-def bad_quantity(value: Column) -> Column:
+def bad_quantity(value: Column | Field) -> Column:
     """Present but null, not a number or integer string, or out of int range."""
-    return value.isNotNull() & quantity_value(value).isNull()
+    f = as_field(value)
+    return f.present & quantity_value(f).isNull()
 
 
-def whole_number(value: Column, default: int = 0) -> Column:
+def whole_number(value: Column | Field, default: int = 0) -> Column:
     """An integer count; ``default`` when absent or null (bonus points, item count)."""
-    kind = json_type(value)
+    f = as_field(value)
     return (
-        F.when(value.isNull() | (kind == "null"), F.lit(default))
-        .when(kind == "number", F.try_variant_get(value, "$", "int"))
-        .when(kind == "string", F.trim(string_value(value)).try_cast("int"))
+        F.when(~f.present | (f.kind == "null"), F.lit(default))
+        .when(f.kind == "number", F.try_variant_get(f.value, "$", "int"))
+        .when(f.kind == "string", F.trim(string_value(f.value)).try_cast("int"))
     )
 
 
-def flag_value(value: Column, default: bool = False) -> Column:
+def flag_value(value: Column | Field, default: bool = False) -> Column:
     """A boolean flag; ``default`` when absent, NULL when null."""
-    return F.when(value.isNull(), F.lit(default)).otherwise(F.try_variant_get(value, "$", "boolean"))
+    f = as_field(value)
+    return F.when(~f.present, F.lit(default)).otherwise(F.try_variant_get(f.value, "$", "boolean"))
+
+
+def is_object(value: Column) -> Column:
+    """True when a VARIANT is an object (a cheap probe: reads one key, builds no schema)."""
+    return F.try_variant_get(value, "$", "struct<_probe:variant>").isNotNull()

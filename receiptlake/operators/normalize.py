@@ -33,167 +33,206 @@ Rule = tuple[Column, str]
 LINE_COLUMNS = ["collection", "line_id", "export_file", "line_no", "exported_at", "body", "parse_status"]
 
 
-def _doc(*keys: str) -> Column:
-    return J.member(F.col("doc"), *keys)
-
-
 def _invalid_detail(rules: Sequence[Rule]) -> Column:
     """'; '-joined messages of the rules that fire; '' when none does."""
     return F.concat_ws("; ", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in rules])
 
 
-def _with_rules(lines: DataFrame, rules: Sequence[Rule], columns: dict[str, Column]) -> DataFrame:
+def _staged(lines: DataFrame, paths: dict[str, tuple[str, ...]], keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, J.Field]]:
+    """Fetch each JSON path once, then classify each fetched value once.
+
+    Two projections: the first holds the fetched values, the second their
+    kinds.  Rules and typed columns then only read these columns, so no
+    path is navigated twice per line (Catalyst keeps the projections apart
+    because their expressions are not cheap to repeat).
+    """
+    fetched = lines.select(
+        *LINE_COLUMNS, *keep, *[J.member(F.col("doc"), *path).alias(f"_v_{n}") for n, path in paths.items()]
+    )
+    kinds = fetched.select("*", *[J.json_type(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in paths])
+    return kinds, {n: J.Field(F.col(f"_v_{n}"), F.col(f"_k_{n}")) for n in paths}
+
+
+def _typed(df: DataFrame, rules: Sequence[Rule], columns: dict[str, Column], schema, extra: Sequence[Column] = ()) -> DataFrame:
     ok = F.col("parse_status") == "ok"
-    return lines.select(
+    return df.select(
         *LINE_COLUMNS,
         F.when(ok, _invalid_detail(rules)).alias("invalid_detail"),
-        *[F.when(ok, c).alias(n) for n, c in columns.items()],
+        *[columns[n].cast(schema[n].dataType).alias(n) for n in schema.fieldNames()],
+        *extra,
     )
 
 
-# ---------------------------------------------------------------- users
+def _date_paths(keys) -> dict[str, tuple[str, ...]]:
+    out: dict[str, tuple[str, ...]] = {}
+    for key in keys:
+        out[key] = (key,)
+        out[f"{key}__date"] = (key, "$date")
+    return out
 
 
-def _user_rules() -> list[Rule]:
-    rules: list[Rule] = [(J.bad_object(_doc("_id")), "_id is null or not an object")]
-    for key in schemas.USER_DATES:
-        rules.append((J.bad_date_wrapper(_doc(key)), f"{key} is null, not an object or has a bad $date"))
-    role = _doc("role")
-    rules.append((role.isNotNull() & (J.json_type(role) != "string"), "role is null or not a string"))
-    return rules
-
-
-def _user_columns() -> dict[str, Column]:
-    role = _doc("role")
-    cols = {
-        "user_id": J.string_value(_doc("_id", "$oid")),
-        "state": J.string_value(_doc("state")),
-        "created_date": J.epoch_date(_doc("createdDate")),
-        "last_login": J.epoch_date(_doc("lastLogin")),
-        "role": F.when(role.isNull(), F.lit("")).otherwise(F.upper(J.string_value(role))),
-        "active": J.flag_value(_doc("active")),
-    }
-    return {n: cols[n].cast(schemas.USERS[n].dataType) for n in schemas.USERS.fieldNames()}
+def _date_rules(f: dict[str, J.Field], keys) -> list[Rule]:
+    return [
+        (J.bad_date_wrapper(f[k], f[f"{k}__date"]), f"{k} is null, not an object or has a bad $date") for k in keys
+    ]
 
 
-def user_lines(lines: DataFrame) -> DataFrame:
-    """Classified user lines with rejection detail and typed columns."""
-    return _with_rules(classify_lines(lines, "users"), _user_rules(), _user_columns())
+# ---------------------------------------------------------------- users
 
+USER_PATHS = {
+    "id": ("_id",), "oid": ("_id", "$oid"), "state": ("state",), "role": ("role",), "active": ("active",),
+    **_date_paths(schemas.USER_DATES),
+}
 
-# ---------------------------------------------------------------- brands
 
+def user_lines(lines: DataFrame) -> DataFrame:
+    """Classified user lines with rejection detail and typed columns."""
+    staged, f = _staged(classify_lines(lines, "users"), USER_PATHS)
+    rules: list[Rule] = [(J.bad_object(f["id"]), "_id is null or not an object")]
+    rules += _date_rules(f, schemas.USER_DATES)
+    rules.append((f["role"].present & (f["role"].kind != "string"), "role is null or not a string"))
+    columns = {
+        "user_id": J.string_value(f["oid"].value),
+        "state": J.string_value(f["state"].value),
+        "created_date": J.epoch_date(inner=f["createdDate__date"]),
+        "last_login": J.epoch_date(inner=f["lastLogin__date"]),
+        "role": F.when(~f["role"].present, F.lit("")).otherwise(F.upper(J.string_value(f["role"].value))),
+        "active": J.flag_value(f["active"]),
+    }
+    return _typed(staged, rules, columns, schemas.USERS)
 
-def _brand_rules() -> list[Rule]:
-    return [
-        (J.bad_object(_doc("_id")), "_id is null or not an object"),
-        (J.bad_object(_doc("cpg")), "cpg is null or not an object"),
-        (J.bad_object(_doc("cpg", "$id")), "cpg.$id is null or not an object"),
-    ]
 
+# ---------------------------------------------------------------- brands
 
-def _brand_columns() -> dict[str, Column]:
-    cols = {
-        "brand_id": J.string_value(_doc("_id", "$oid")),
-        "barcode": J.string_value(_doc("barcode")),
-        "brand_code": J.string_value(_doc("brandCode")),
-        "category": J.string_value(_doc("category")),
-        "category_code": J.string_value(_doc("categoryCode")),
-        "cpg_id": J.string_value(_doc("cpg", "$id", "$oid")),
-        "top_brand": J.flag_value(_doc("topBrand")),
-        "name": J.string_value(_doc("name")),
-    }
-    return {n: cols[n].cast(schemas.BRANDS[n].dataType) for n in schemas.BRANDS.fieldNames()}
+BRAND_PATHS = {
+    "id": ("_id",), "oid": ("_id", "$oid"), "barcode": ("barcode",), "brandCode": ("brandCode",),
+    "category": ("category",), "categoryCode": ("categoryCode",), "cpg": ("cpg",), "cpg_id": ("cpg", "$id"),
+    "cpg_oid": ("cpg", "$id", "$oid"), "topBrand": ("topBrand",), "name": ("name",),
+}
 
 
 def brand_lines(lines: DataFrame) -> DataFrame:
     """Classified brand lines with rejection detail and typed columns."""
-    return _with_rules(classify_lines(lines, "brands"), _brand_rules(), _brand_columns())
-
-
-# ---------------------------------------------------------------- receipts
-
-
-def _receipt_rules() -> list[Rule]:
-    rid = _doc("_id")
+    staged, f = _staged(classify_lines(lines, "brands"), BRAND_PATHS)
     rules: list[Rule] = [
-        (
-            rid.isNull() | (J.json_type(rid) != "object") | _doc("_id", "$oid").isNull(),
-            "_id is absent, not an object or lacks $oid",
-        )
+        (J.bad_object(f["id"]), "_id is null or not an object"),
+        (J.bad_object(f["cpg"]), "cpg is null or not an object"),
+        (J.bad_object(f["cpg_id"]), "cpg.$id is null or not an object"),
     ]
-    for key in schemas.RECEIPT_DATES:
-        rules.append((J.bad_date_wrapper(_doc(key)), f"{key} is null, not an object or has a bad $date"))
-    for key in ("pointsEarned", "totalSpent"):
-        rules.append((J.bad_amount(_doc(key)), f"{key} is null or not a number"))
-    return rules
-
-
-def _receipt_columns() -> dict[str, Column]:
-    cols = {
-        "receipt_id": J.string_value(_doc("_id", "$oid")),
-        "user_id": J.string_value(_doc("userId")),
-        "bonus_points_earned": J.whole_number(_doc("bonusPointsEarned")),
-        "bonus_reason": J.string_value(_doc("bonusPointsEarnedReason")),
-        "points_earned": J.amount_value(_doc("pointsEarned")),
-        "item_count": J.whole_number(_doc("purchasedItemCount")),
-        "status": J.string_value(_doc("rewardsReceiptStatus")),
-        "total_spent": J.amount_value(_doc("totalSpent")),
+    columns = {
+        "brand_id": J.string_value(f["oid"].value),
+        "barcode": J.string_value(f["barcode"].value),
+        "brand_code": J.string_value(f["brandCode"].value),
+        "category": J.string_value(f["category"].value),
+        "category_code": J.string_value(f["categoryCode"].value),
+        "cpg_id": J.string_value(f["cpg_oid"].value),
+        "top_brand": J.flag_value(f["topBrand"]),
+        "name": J.string_value(f["name"].value),
     }
-    for key, name in schemas.RECEIPT_DATES.items():
-        cols[name] = J.epoch_date(_doc(key))
-    return {n: cols[n].cast(schemas.RECEIPTS[n].dataType) for n in schemas.RECEIPTS.fieldNames()}
+    return _typed(staged, rules, columns, schemas.BRANDS)
+
+
+# ---------------------------------------------------------------- receipts
 
+RECEIPT_PATHS = {
+    "id": ("_id",), "oid": ("_id", "$oid"), "userId": ("userId",), "bonus": ("bonusPointsEarned",),
+    "bonusReason": ("bonusPointsEarnedReason",), "points": ("pointsEarned",), "count": ("purchasedItemCount",),
+    "status": ("rewardsReceiptStatus",), "total": ("totalSpent",),
+    **_date_paths(schemas.RECEIPT_DATES),
+}
 
 ITEM_STRUCT = "struct<position:int,barcode:string,description:string,item_price:double,final_price:double,quantity_purchased:int>"
 DROPPED_STRUCT = "struct<position:int,first_bad:boolean,element:string>"
 
 
-def _parsed_element(e: Column, i: Column) -> Column:
-    price, final, qty = J.member(e, "itemPrice"), J.member(e, "finalPrice"), J.member(e, "quantityPurchased")
-    desc = J.member(e, "description")
-    bad = (
-        F.coalesce(J.json_type(e) != "object", F.lit(True))
-        | J.bad_amount(price)
-        | J.bad_amount(final)
-        | J.bad_quantity(qty)
-    )
+def _fetched_element(e: Column, i: Column) -> Column:
+    """Stage 1 of an item: each key fetched once."""
     return F.struct(
         i.cast("int").alias("position"),
+        J.is_object(e).alias("is_object"),
+        J.member(e, "barcode").alias("barcode"),
+        J.member(e, "description").alias("description"),
+        J.member(e, "itemPrice").alias("price"),
+        J.member(e, "finalPrice").alias("final"),
+        J.member(e, "quantityPurchased").alias("quantity"),
+    )
+
+
+def _classified_element(s: Column) -> Column:
+    """Stage 2 of an item: each fetched value classified once."""
+    return F.struct(
+        s["position"].alias("position"),
+        s["is_object"].alias("is_object"),
+        s["barcode"].alias("barcode"),
+        s["description"].alias("description"),
+        s["price"].alias("price"),
+        J.json_type(s["price"]).alias("price_kind"),
+        s["final"].alias("final"),
+        J.json_type(s["final"]).alias("final_kind"),
+        s["quantity"].alias("quantity"),
+        J.json_type(s["quantity"]).alias("quantity_kind"),
+    )
+
+
+def _parsed_element(s: Column) -> Column:
+    """Stage 3 of an item: typed values and the flag that cuts the list."""
+    price = J.Field(s["price"], s["price_kind"])
+    final = J.Field(s["final"], s["final_kind"])
+    qty = J.Field(s["quantity"], s["quantity_kind"])
+    bad = ~s["is_object"] | J.bad_amount(price) | J.bad_amount(final) | J.bad_quantity(qty)
+    return F.struct(
+        s["position"].alias("position"),
         bad.alias("bad"),
-        J.string_value(J.member(e, "barcode")).alias("barcode"),
-        F.when(desc.isNull(), F.lit("")).otherwise(J.string_value(desc)).alias("description"),
+        J.string_value(s["barcode"]).alias("barcode"),
+        F.when(s["description"].isNull(), F.lit("")).otherwise(J.string_value(s["description"])).alias("description"),
         J.amount_value(price).alias("item_price"),
         J.amount_value(final).alias("final_price"),
         J.quantity_value(qty).alias("quantity_purchased"),
     )
 
 
-def _modify_millis() -> Column:
-    """Raw modifyDate epoch milliseconds; NULL when missing, null, 0 or not a number."""
-    inner = _doc("modifyDate", "$date")
-    millis = F.try_variant_get(inner, "$", "double")
-    return F.when((J.json_type(inner) == "number") & (millis != 0), millis)
-
-
 def receipt_lines(lines: DataFrame) -> DataFrame:
     """Classified receipt lines with typed header columns and their item lists.
 
     ``items`` holds the parsed elements before the first malformed one,
-    ``dropped`` that element and every later one as JSON text, and
+    ``dropped`` that element and every later one as JSON text,
     ``n_elements`` the list length (0 when the list is absent or not an array)
     and ``modify_ms`` the raw modification time, which orders re-exported versions.
     """
-    ok = F.col("parse_status") == "ok"
     arr = F.try_variant_get(F.col("doc"), '$["rewardsReceiptItemList"]', "array<variant>")
-    with_list = classify_lines(lines, "receipts").select(
-        *LINE_COLUMNS,
-        F.when(ok, _invalid_detail(_receipt_rules())).alias("invalid_detail"),
-        *[F.when(ok, c).alias(n) for n, c in _receipt_columns().items()],
-        F.when(ok, arr).alias("_arr"),
-        F.when(ok, _modify_millis()).alias("modify_ms"),
+    staged, f = _staged(classify_lines(lines, "receipts"), RECEIPT_PATHS, keep=[arr.alias("_arr")])
+    rules: list[Rule] = [
+        (~f["id"].present | (f["id"].kind != "object") | ~f["oid"].present, "_id is absent, not an object or lacks $oid")
+    ]
+    rules += _date_rules(f, schemas.RECEIPT_DATES)
+    rules += [(J.bad_amount(f["points"]), "pointsEarned is null or not a number")]
+    rules += [(J.bad_amount(f["total"]), "totalSpent is null or not a number")]
+    columns = {
+        "receipt_id": J.string_value(f["oid"].value),
+        "user_id": J.string_value(f["userId"].value),
+        "bonus_points_earned": J.whole_number(f["bonus"]),
+        "bonus_reason": J.string_value(f["bonusReason"].value),
+        "points_earned": J.amount_value(f["points"]),
+        "item_count": J.whole_number(f["count"]),
+        "status": J.string_value(f["status"].value),
+        "total_spent": J.amount_value(f["total"]),
+    }
+    for key, name in schemas.RECEIPT_DATES.items():
+        columns[name] = J.epoch_date(inner=f[f"{key}__date"])
+    modify = f["modifyDate__date"]
+    millis = F.try_variant_get(modify.value, "$", "double")
+    ok = F.col("parse_status") == "ok"
+    typed = _typed(
+        staged, rules, columns, schemas.RECEIPTS,
+        extra=[
+            F.when(ok, F.col("_arr")).alias("_arr"),
+            F.when(ok & (modify.kind == "number") & (millis != 0), millis).alias("modify_ms"),
+        ],
+    )
+    parsed = typed.withColumn(
+        "_parsed",
+        F.transform(F.transform(F.transform("_arr", _fetched_element), _classified_element), _parsed_element),
     )
-    parsed = with_list.withColumn("_parsed", F.transform("_arr", _parsed_element))
     cut = F.array_position(F.transform("_parsed", lambda p: p["bad"]), True)
     staged = parsed.withColumn("_cut", F.coalesce(cut, F.lit(0)).cast("int"))
     keep = F.transform(

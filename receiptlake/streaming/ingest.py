@@ -44,12 +44,22 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Export lines of one landing table as a stream of new files."""
+def read_line_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, spread: bool = True
+) -> DataFrame:
+    """Export lines of one landing table as a stream of new files.
+
+    A micro-batch of a few large files would be parsed by a few tasks; with
+    ``spread`` the raw lines are dealt round-robin to every core first, which
+    costs one shuffle of the raw text and is cheap next to parsing it.
+    """
     reader = spark.readStream.schema(schemas.EXPORT_LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_stream_path(spark, path))
+    lines = reader.parquet(_stream_path(spark, path))
+    if spread:
+        lines = lines.repartition(spark.sparkContext.defaultParallelism)
+    return lines
 
 
 def first_seen(rows: DataFrame, key: str) -> DataFrame:
@@ -66,12 +76,15 @@ def first_seen(rows: DataFrame, key: str) -> DataFrame:
     def keep_first(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             return
-        group = pd.concat(list(batches), ignore_index=True)
-        if group.empty:
+        best, best_pos = None, None
+        for pdf in batches:
+            for i, pos in enumerate(zip(pdf["export_file"], pdf["line_no"])):
+                if best_pos is None or pos < best_pos:
+                    best, best_pos = pdf.iloc[[i]], pos
+        if best is None:
             return
-        first = group.sort_values(["export_file", "line_no"], kind="stable").head(1)
         state.update((True,))
-        yield first[names]
+        yield best[names]
 
     return rows.groupBy(key).applyInPandasWithState(
         keep_first, schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
@@ -100,23 +113,40 @@ def _run_all(queries) -> None:
 
 
 def ingest_receipts(spark: SparkSession, line_path: str, out: str, files_per_batch: int | None = None) -> None:
-    """Receipt headers, item rows and rejected lines from a stream of receipt lines (no deduplication)."""
+    """Receipt headers, item rows and rejected lines from a stream of receipt lines (no deduplication).
+
+    One streaming query parses each micro-batch once and writes the three
+    outputs into folders named by the batch id.  A batch replayed after a
+    failure overwrites its own folders, so every output holds each line
+    exactly once.
+    """
     prepare(spark)
     lines = N.receipt_lines(read_line_stream(spark, line_path, files_per_batch))
-    rows = N.surviving(lines)
-    receipts = rows.select("line_id", *schemas.RECEIPTS.fieldNames())
-    items = N.explode_items(rows).select(
-        "item_id", "line_id", "position", "receipt_id", "barcode", "description",
-        "item_price", "final_price", "quantity_purchased",
-    )
-    rejects = N._rejects_of(lines)
-    _run_all(
-        [
-            _sink(receipts, f"{out}/receipts", f"{out}/_checkpoints/receipts"),
-            _sink(items, f"{out}/items", f"{out}/_checkpoints/items"),
-            _sink(rejects, f"{out}/rejects", f"{out}/_checkpoints/rejects"),
-        ]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            rows = N.surviving(batch)
+            outputs = {
+                "receipts": rows.select("line_id", *schemas.RECEIPTS.fieldNames()),
+                "items": N.explode_items(rows).select(
+                    "item_id", "line_id", "position", "receipt_id", "barcode", "description",
+                    "item_price", "final_price", "quantity_purchased",
+                ),
+                "rejects": N._rejects_of(batch),
+            }
+            for name, df in outputs.items():
+                df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    query = (
+        lines.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{out}/_checkpoints/receipt_lines")
+        .trigger(availableNow=True)
+        .start()
     )
+    _run_all([query])
 
 
 def ingest_users(spark: SparkSession, line_path: str, out: str, files_per_batch: int | None = None) -> None:
@@ -186,7 +216,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def receipts_result(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("line_id", T.LongType()), *schemas.RECEIPTS.fields])
-    return _read(spark, f"{out}/receipts", schema)
+    return _read(spark, f"{out}/receipts", schema).select(*schema.fieldNames())
 
 
 def users_result(spark: SparkSession, out: str) -> DataFrame:
