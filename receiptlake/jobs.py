@@ -29,7 +29,7 @@ from receiptlake.sources.store import TableStore, fingerprint
 from receiptlake.streaming import ingest as S
 
 # Bumped whenever the normalisation rules change, so earlier loads are not reused.
-LOAD_RULES_VERSION = "1"
+LOAD_RULES_VERSION = "2"
 
 
 def _export_paths(source_dir: str) -> list[str]:
@@ -103,16 +103,33 @@ def normalize_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.normalize_items(_exports(spark, source_dir))
 
 
+def _from_load(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A table written by the committed full-refresh load of this input."""
+    store, run_id = committed_run(spark, source_dir)
+    return store.read(run_id, table)
+
+
 def record_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.record_rejects(_exports(spark, source_dir))
+    """Malformed and invalid lines, as quarantined by the load of this input."""
+    return (
+        _from_load(spark, source_dir, "rejects")
+        .where(F.col("reason").isin("malformed", "invalid"))
+        .select("collection", "line_id", "export_file", "line_no", "reason", "detail", "body")
+    )
 
 
 def dropped_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.dropped_items(_exports(spark, source_dir))
+    """Item elements lost to list cuts, as recorded by the load of this input."""
+    return _from_load(spark, source_dir, "dropped_items").select(
+        "line_id", "receipt_id", "position", "first_bad", "element"
+    )
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.check_constraints(_exports(spark, source_dir))
+    """Key and length violations of the normalised rows, checked by the load before writing."""
+    return _from_load(spark, source_dir, "checks").select(
+        "table_name", "column_name", "rule", F.col("violations").cast("long")
+    )
 
 
 def profile_missing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,11 +145,15 @@ def duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.export_file_audit(_exports(spark, source_dir))
+    """Per export file: line counts from the landing tables, reject counts from the load."""
+    return P.file_audit(_exports(spark, source_dir), _from_load(spark, source_dir, "rejects"))
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.load_reconciliation(_exports(spark, source_dir))
+    """Inputs, rejects, duplicates, quarantined and loaded rows of the load of this input."""
+    return _from_load(spark, source_dir, "reconciliation").select(
+        "table_name", *[F.col(c).cast("long") for c in ("input_count", "rejected", "duplicates", "quarantined", "loaded")]
+    )
 
 
 def full_refresh_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -176,3 +176,40 @@ def profile_nulls(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def file_audit(exports: ExportLines, rejects: DataFrame) -> DataFrame:
+    """Per export file: lines, and how many were loaded, malformed or invalid.
+
+    Line counts come from the landing tables (no parsing); malformed and
+    invalid counts from the rejects table of a load of the same lines, both
+    aggregated per file before they are joined.
+    """
+    parts = []
+    for collection in schemas.COLLECTIONS:
+        parts.append(
+            exports.of(collection).groupBy("export_file").agg(
+                F.min("exported_at").alias("exported_at"),
+                F.count(F.lit(1)).alias("line_count"),
+                F.min("line_no").alias("first_line_no"),
+                F.max("line_no").alias("last_line_no"),
+            ).select(F.lit(collection).alias("collection"), "*")
+        )
+    files = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    per_file = (
+        rejects.where(F.col("reason").isin("malformed", "invalid"))
+        .groupBy("collection", "export_file")
+        .agg(
+            F.count_if(F.col("reason") == "malformed").alias("malformed_count"),
+            F.count_if(F.col("reason") == "invalid").alias("invalid_count"),
+        )
+    )
+    joined = files.join(per_file, ["collection", "export_file"], "left")
+    malformed = F.coalesce("malformed_count", F.lit(0)).cast("long")
+    invalid = F.coalesce("invalid_count", F.lit(0)).cast("long")
+    return joined.select(
+        "collection", "export_file", "exported_at", F.col("line_count").cast("long").alias("line_count"),
+        (F.col("line_count") - malformed - invalid).cast("long").alias("ok_count"),
+        malformed.alias("malformed_count"), invalid.alias("invalid_count"),
+        "first_line_no", "last_line_no",
+    )

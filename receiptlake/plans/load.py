@@ -41,6 +41,9 @@ class PreparedLoad:
     rejects: DataFrame
     dropped: DataFrame
     cached: list[DataFrame]
+    checks: DataFrame | None = None
+    lines: dict[str, DataFrame] | None = None
+    first: dict[str, DataFrame] | None = None
 
     def release(self) -> None:
         for df in self.cached:
@@ -140,7 +143,27 @@ def prepare_load(exports: ExportLines, persist: bool = True) -> PreparedLoad:
     line_rejects = _line_rejects(lines["users"])
     for c in ("brands", "receipts"):
         line_rejects = line_rejects.unionByName(_line_rejects(lines[c]))
-    return assemble(first, line_rejects, _dropped(lines["receipts"]), cached)
+    prepared = assemble(first, line_rejects, _dropped(lines["receipts"]), cached)
+    prepared.checks = _normalised_checks(lines, first)
+    prepared.lines, prepared.first = lines, first
+    return prepared
+
+
+def _normalised_checks(lines: dict[str, DataFrame], first: dict[str, DataFrame]) -> DataFrame:
+    """Constraint violations of the normalised rows, from the load's own parse.
+
+    Users and brands are the first rows per id (before quarantine);
+    receipts and items are every surviving line, before deduplication.
+    """
+    receipts = N.surviving(lines["receipts"])
+    return C.check_tables(
+        {
+            "users": first["users"].select(*schemas.USERS.fieldNames()),
+            "brands": first["brands"].select(*schemas.BRANDS.fieldNames()),
+            "receipts": receipts.select(*schemas.RECEIPTS.fieldNames()),
+            "items": N.explode_items(receipts),
+        }
+    )
 
 
 def full_refresh_load(
@@ -166,6 +189,9 @@ def full_refresh_load(
             path = store.table_path(run_id, name)
             write_table(df, path)
             counts[name] = store.spark.read.parquet(path).count()
+        write_table(prepared.checks.coalesce(1), store.table_path(run_id, "checks"))
+        reconciliation = _reconcile(store.spark, prepared.lines, prepared.first, counts)
+        write_table(reconciliation.coalesce(1), store.table_path(run_id, "reconciliation"))
         store.commit(run_id, source_fingerprint, counts)
     finally:
         prepared.release()
@@ -203,16 +229,12 @@ def check_constraints(exports: ExportLines) -> DataFrame:
     )
 
 
-def load_reconciliation(exports: ExportLines) -> DataFrame:
-    """Account for every input of a quarantine-mode full refresh.
+def _reconcile(spark, lines: dict[str, DataFrame], first: dict[str, DataFrame], loaded: dict[str, int] | None = None) -> DataFrame:
+    """Per table: inputs, rejected, duplicates, quarantined and loaded.
 
-    For users, brands and receipts the inputs are lines; for items they are
-    list elements of surviving receipt lines.  Each input lands in exactly
-    one of rejected, duplicates, quarantined or loaded.  Each figure is one
-    distributed aggregate; only the resulting counts reach the driver.
+    Each figure is one distributed aggregate; only the counts reach the
+    driver.  ``loaded`` holds written row counts when the tables exist.
     """
-    spark = exports.users.sparkSession
-    lines = {c: N.classified(exports, c).drop("doc") for c in schemas.COLLECTIONS}
     rows = []
     for c in schemas.COLLECTIONS:
         line_stats = lines[c].agg(
@@ -220,7 +242,7 @@ def load_reconciliation(exports: ExportLines) -> DataFrame:
             F.count_if((F.col("parse_status") != "ok") | (F.col("invalid_detail") != "")).alias("rejected"),
             F.count_if((F.col("parse_status") == "ok") & (F.col("invalid_detail") == "")).alias("surviving"),
         ).first()
-        first_stats = _first_rows(lines[c], c).agg(
+        first_stats = first[c].agg(
             F.count(F.lit(1)).alias("kept"), F.count_if(F.col("_quarantine")).alias("quarantined")
         ).first()
         rows.append(
@@ -238,20 +260,37 @@ def load_reconciliation(exports: ExportLines) -> DataFrame:
         F.coalesce(F.sum(F.size("dropped")), F.lit(0)).alias("rejected"),
         F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("kept_all"),
     ).first()
-    first = _first_rows(lines["receipts"], "receipts")
-    kept_first = first.agg(F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("n")).first()["n"]
-    loaded = N.explode_items(first.where(~F.col("_quarantine"))).where(~C.violation_flag("items")).count()
+    receipts_first = first["receipts"]
+    kept_first = receipts_first.agg(F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("n")).first()["n"]
+    if loaded is not None:
+        items_loaded = loaded["items"]
+    else:
+        items_loaded = (
+            N.explode_items(receipts_first.where(~F.col("_quarantine"))).where(~C.violation_flag("items")).count()
+        )
     rows.append(
         (
             "items",
             element_stats["input_count"],
             element_stats["rejected"],
             element_stats["kept_all"] - kept_first,
-            kept_first - loaded,
-            loaded,
+            kept_first - items_loaded,
+            items_loaded,
         )
     )
     return spark.createDataFrame(
         rows,
         "table_name string, input_count long, rejected long, duplicates long, quarantined long, loaded long",
     )
+
+
+def load_reconciliation(exports: ExportLines) -> DataFrame:
+    """Account for every input of a quarantine-mode full refresh, computed from the exports.
+
+    For users, brands and receipts the inputs are lines; for items they are
+    list elements of surviving receipt lines.  Each input lands in exactly
+    one of rejected, duplicates, quarantined or loaded.
+    """
+    lines = {c: N.classified(exports, c).drop("doc") for c in schemas.COLLECTIONS}
+    first = {c: _first_rows(lines[c], c) for c in schemas.COLLECTIONS}
+    return _reconcile(exports.users.sparkSession, lines, first)

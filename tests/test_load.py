@@ -131,3 +131,20 @@ def test_jdbc_column_types_follow_declared_limits():
     assert "item_count INTEGER" in receipts
     items = column_types("items", boolean_type="BIT")
     assert "description VARCHAR(32000)" in items and "item_id VARCHAR(120)" in items
+
+
+def test_load_outputs_equal_direct_computation(spark, data_dir):
+    from receiptlake.operators import normalize as N
+    from receiptlake.operators import profiling as P
+
+    source = f"{data_dir}/odd"
+    exports = read_exports(spark, source)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(jobs.load_reconciliation(spark, source)) == rows(L.load_reconciliation(exports))
+    assert rows(jobs.export_file_audit(spark, source)) == rows(P.export_file_audit(exports))
+    assert rows(jobs.record_rejects(spark, source)) == rows(N.record_rejects(exports))
+    assert rows(jobs.dropped_items(spark, source)) == rows(N.dropped_items(exports))
+    assert rows(jobs.check_constraints(spark, source)) == rows(L.check_constraints(exports))
