@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,28 @@ def _invalid_detail(rules: Sequence[Rule]) -> Column:
     return F.concat_ws("; ", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in rules])
 
 
-def _staged(lines: DataFrame, paths: dict[str, tuple[str, ...]], keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, J.Field]]:
+_BUILT: dict[tuple, object] = {}
+
+
+def _built(name: str, build):
+    """Expressions built once per JVM and reused.
+
+    The normalisers' expression trees hold no reference to a DataFrame, so
+    they can be shared by every job in the process; building them costs
+    thousands of calls into the JVM.
+    """
+    sc = SparkContext._active_spark_context
+    key = (name, id(sc._gateway) if sc is not None else None)
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
+def _fields(paths: dict[str, tuple[str, ...]]) -> dict[str, J.Field]:
+    return {n: J.Field(F.col(f"_v_{n}"), F.col(f"_k_{n}")) for n in paths}
+
+
+def _staged(lines: DataFrame, name: str, paths: dict[str, tuple[str, ...]], keep: Sequence[Column] = ()) -> DataFrame:
     """Fetch each JSON path once, then classify each fetched value once.
 
     Two projections: the first holds the fetched values, the second their
@@ -46,21 +68,28 @@ def _staged(lines: DataFrame, paths: dict[str, tuple[str, ...]], keep: Sequence[
     path is navigated twice per line (Catalyst keeps the projections apart
     because their expressions are not cheap to repeat).
     """
-    fetched = lines.select(
-        *LINE_COLUMNS, *keep, *[J.member(F.col("doc"), *path).alias(f"_v_{n}") for n, path in paths.items()]
+    fetch, classify = _built(
+        f"{name}:stages",
+        lambda: (
+            [J.member(F.col("doc"), *path).alias(f"_v_{n}") for n, path in paths.items()],
+            [J.json_type(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in paths],
+        ),
     )
-    kinds = fetched.select("*", *[J.json_type(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in paths])
-    return kinds, {n: J.Field(F.col(f"_v_{n}"), F.col(f"_k_{n}")) for n in paths}
+    return lines.select(*LINE_COLUMNS, *keep, *fetch).select("*", *classify)
 
 
-def _typed(df: DataFrame, rules: Sequence[Rule], columns: dict[str, Column], schema, extra: Sequence[Column] = ()) -> DataFrame:
-    ok = F.col("parse_status") == "ok"
-    return df.select(
-        *LINE_COLUMNS,
-        F.when(ok, _invalid_detail(rules)).alias("invalid_detail"),
-        *[columns[n].cast(schema[n].dataType).alias(n) for n in schema.fieldNames()],
-        *extra,
-    )
+def _typed(df: DataFrame, name: str, plan, schema, extra: Sequence[Column] = ()) -> DataFrame:
+    """Rejection detail and typed columns from a built (rules, columns) plan."""
+
+    def build():
+        rules, columns = plan()
+        ok = F.col("parse_status") == "ok"
+        return [
+            F.when(ok, _invalid_detail(rules)).alias("invalid_detail"),
+            *[columns[n].cast(schema[n].dataType).alias(n) for n in schema.fieldNames()],
+        ]
+
+    return df.select(*LINE_COLUMNS, *_built(f"{name}:typed", build), *extra)
 
 
 def _date_paths(keys) -> dict[str, tuple[str, ...]]:
@@ -85,9 +114,8 @@ USER_PATHS = {
 }
 
 
-def user_lines(lines: DataFrame) -> DataFrame:
-    """Classified user lines with rejection detail and typed columns."""
-    staged, f = _staged(classify_lines(lines, "users"), USER_PATHS)
+def _user_plan():
+    f = _fields(USER_PATHS)
     rules: list[Rule] = [(J.bad_object(f["id"]), "_id is null or not an object")]
     rules += _date_rules(f, schemas.USER_DATES)
     rules.append((f["role"].present & (f["role"].kind != "string"), "role is null or not a string"))
@@ -99,7 +127,13 @@ def user_lines(lines: DataFrame) -> DataFrame:
         "role": F.when(~f["role"].present, F.lit("")).otherwise(F.upper(J.string_value(f["role"].value))),
         "active": J.flag_value(f["active"]),
     }
-    return _typed(staged, rules, columns, schemas.USERS)
+    return rules, columns
+
+
+def user_lines(lines: DataFrame) -> DataFrame:
+    """Classified user lines with rejection detail and typed columns."""
+    staged = _staged(classify_lines(lines, "users"), "users", USER_PATHS)
+    return _typed(staged, "users", _user_plan, schemas.USERS)
 
 
 # ---------------------------------------------------------------- brands
@@ -111,9 +145,8 @@ BRAND_PATHS = {
 }
 
 
-def brand_lines(lines: DataFrame) -> DataFrame:
-    """Classified brand lines with rejection detail and typed columns."""
-    staged, f = _staged(classify_lines(lines, "brands"), BRAND_PATHS)
+def _brand_plan():
+    f = _fields(BRAND_PATHS)
     rules: list[Rule] = [
         (J.bad_object(f["id"]), "_id is null or not an object"),
         (J.bad_object(f["cpg"]), "cpg is null or not an object"),
@@ -129,7 +162,13 @@ def brand_lines(lines: DataFrame) -> DataFrame:
         "top_brand": J.flag_value(f["topBrand"]),
         "name": J.string_value(f["name"].value),
     }
-    return _typed(staged, rules, columns, schemas.BRANDS)
+    return rules, columns
+
+
+def brand_lines(lines: DataFrame) -> DataFrame:
+    """Classified brand lines with rejection detail and typed columns."""
+    staged = _staged(classify_lines(lines, "brands"), "brands", BRAND_PATHS)
+    return _typed(staged, "brands", _brand_plan, schemas.BRANDS)
 
 
 # ---------------------------------------------------------------- receipts
@@ -191,16 +230,8 @@ def _parsed_element(s: Column) -> Column:
     )
 
 
-def receipt_lines(lines: DataFrame) -> DataFrame:
-    """Classified receipt lines with typed header columns and their item lists.
-
-    ``items`` holds the parsed elements before the first malformed one,
-    ``dropped`` that element and every later one as JSON text,
-    ``n_elements`` the list length (0 when the list is absent or not an array)
-    and ``modify_ms`` the raw modification time, which orders re-exported versions.
-    """
-    arr = F.try_variant_get(F.col("doc"), '$["rewardsReceiptItemList"]', "array<variant>")
-    staged, f = _staged(classify_lines(lines, "receipts"), RECEIPT_PATHS, keep=[arr.alias("_arr")])
+def _receipt_plan():
+    f = _fields(RECEIPT_PATHS)
     rules: list[Rule] = [
         (~f["id"].present | (f["id"].kind != "object") | ~f["oid"].present, "_id is absent, not an object or lacks $oid")
     ]
@@ -219,22 +250,21 @@ def receipt_lines(lines: DataFrame) -> DataFrame:
     }
     for key, name in schemas.RECEIPT_DATES.items():
         columns[name] = J.epoch_date(inner=f[f"{key}__date"])
+    return rules, columns
+
+
+def _receipt_extras():
+    """Item list, modification time, the cut list and the dropped elements."""
+    f = _fields(RECEIPT_PATHS)
     modify = f["modifyDate__date"]
     millis = F.try_variant_get(modify.value, "$", "double")
     ok = F.col("parse_status") == "ok"
-    typed = _typed(
-        staged, rules, columns, schemas.RECEIPTS,
-        extra=[
-            F.when(ok, F.col("_arr")).alias("_arr"),
-            F.when(ok & (modify.kind == "number") & (millis != 0), millis).alias("modify_ms"),
-        ],
-    )
-    parsed = typed.withColumn(
-        "_parsed",
-        F.transform(F.transform(F.transform("_arr", _fetched_element), _classified_element), _parsed_element),
-    )
-    cut = F.array_position(F.transform("_parsed", lambda p: p["bad"]), True)
-    staged = parsed.withColumn("_cut", F.coalesce(cut, F.lit(0)).cast("int"))
+    extra = [
+        F.when(ok, F.col("_arr")).alias("_arr"),
+        F.when(ok & (modify.kind == "number") & (millis != 0), millis).alias("modify_ms"),
+    ]
+    parsed = F.transform(F.transform(F.transform("_arr", _fetched_element), _classified_element), _parsed_element)
+    cut = F.coalesce(F.array_position(F.transform("_parsed", lambda p: p["bad"]), True), F.lit(0)).cast("int")
     keep = F.transform(
         F.when(F.col("_cut") == 0, F.col("_parsed")).otherwise(F.slice("_parsed", 1, F.col("_cut") - 1)),
         lambda p: F.struct(
@@ -257,14 +287,30 @@ def receipt_lines(lines: DataFrame) -> DataFrame:
             ),
         )
     )
-    return staged.select(
-        *LINE_COLUMNS,
-        "invalid_detail",
-        *schemas.RECEIPTS.fieldNames(),
+    final = [
         F.coalesce(keep, F.array().cast(f"array<{ITEM_STRUCT}>")).alias("items"),
         F.coalesce(dropped, F.array().cast(f"array<{DROPPED_STRUCT}>")).alias("dropped"),
         F.when(F.col("parse_status") == "ok", n).otherwise(F.lit(0)).cast("long").alias("n_elements"),
-        "modify_ms",
+    ]
+    arr = F.try_variant_get(F.col("doc"), '$["rewardsReceiptItemList"]', "array<variant>").alias("_arr")
+    return arr, extra, parsed.alias("_parsed"), cut.alias("_cut"), final
+
+
+def receipt_lines(lines: DataFrame) -> DataFrame:
+    """Classified receipt lines with typed header columns and their item lists.
+
+    ``items`` holds the parsed elements before the first malformed one,
+    ``dropped`` that element and every later one as JSON text,
+    ``n_elements`` the list length (0 when the list is absent or not an array)
+    and ``modify_ms`` the raw modification time, which orders re-exported versions.
+    """
+    arr, extra, parsed, cut, final = _built("receipts:extras", _receipt_extras)
+    staged = _staged(classify_lines(lines, "receipts"), "receipts", RECEIPT_PATHS, keep=[arr])
+    typed = _typed(staged, "receipts", _receipt_plan, schemas.RECEIPTS, extra=extra)
+    return (
+        typed.withColumn("_parsed", parsed)
+        .withColumn("_cut", cut)
+        .select(*LINE_COLUMNS, "invalid_detail", *schemas.RECEIPTS.fieldNames(), *final, "modify_ms")
     )
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlake import schemas
@@ -232,49 +232,57 @@ def check_constraints(exports: ExportLines) -> DataFrame:
 def _reconcile(spark, lines: dict[str, DataFrame], first: dict[str, DataFrame], loaded: dict[str, int] | None = None) -> DataFrame:
     """Per table: inputs, rejected, duplicates, quarantined and loaded.
 
-    Each figure is one distributed aggregate; only the counts reach the
-    driver.  ``loaded`` holds written row counts when the tables exist.
+    All figures are aggregates over the parsed lines and first rows, unioned
+    into one small job; only about twenty counts reach the driver.
+    ``loaded`` holds written row counts when the tables exist.
     """
-    rows = []
+
+    def metrics(df: DataFrame, table: str, **aggs: Column) -> DataFrame:
+        row = df.agg(*[a.cast("long").alias(n) for n, a in aggs.items()])
+        return row.select(
+            F.explode(F.array(*[F.struct(F.lit(table).alias("t"), F.lit(n).alias("m"), F.col(n).alias("v")) for n in aggs])).alias("x")
+        ).select("x.*")
+
+    survives = (F.col("parse_status") == "ok") & (F.col("invalid_detail") == "")
+    parts = []
     for c in schemas.COLLECTIONS:
-        line_stats = lines[c].agg(
-            F.count(F.lit(1)).alias("input_count"),
-            F.count_if((F.col("parse_status") != "ok") | (F.col("invalid_detail") != "")).alias("rejected"),
-            F.count_if((F.col("parse_status") == "ok") & (F.col("invalid_detail") == "")).alias("surviving"),
-        ).first()
-        first_stats = first[c].agg(
-            F.count(F.lit(1)).alias("kept"), F.count_if(F.col("_quarantine")).alias("quarantined")
-        ).first()
-        rows.append(
-            (
-                c,
-                line_stats["input_count"],
-                line_stats["rejected"],
-                line_stats["surviving"] - first_stats["kept"],
-                first_stats["quarantined"],
-                first_stats["kept"] - first_stats["quarantined"],
-            )
+        parts.append(metrics(lines[c], c, input_count=F.count(F.lit(1)), rejected=F.count_if(~survives), surviving=F.count_if(survives)))
+        parts.append(metrics(first[c], c, kept=F.count(F.lit(1)), quarantined=F.count_if(F.col("_quarantine"))))
+    parts.append(
+        metrics(
+            N.surviving(lines["receipts"]), "items",
+            input_count=F.sum("n_elements"), rejected=F.sum(F.size("dropped")), kept_all=F.sum(F.size("items")),
         )
-    element_stats = N.surviving(lines["receipts"]).agg(
-        F.coalesce(F.sum("n_elements"), F.lit(0)).alias("input_count"),
-        F.coalesce(F.sum(F.size("dropped")), F.lit(0)).alias("rejected"),
-        F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("kept_all"),
-    ).first()
-    receipts_first = first["receipts"]
-    kept_first = receipts_first.agg(F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("n")).first()["n"]
+    )
+    parts.append(metrics(first["receipts"], "items", kept_first=F.sum(F.size("items"))))
+    if loaded is None:
+        kept = N.explode_items(first["receipts"].where(~F.col("_quarantine"))).where(~C.violation_flag("items"))
+        parts.append(metrics(kept, "items", loaded=F.count(F.lit(1))))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    got: dict[tuple[str, str], int] = {(r.t, r.m): int(r.v or 0) for r in union.collect()}
     if loaded is not None:
-        items_loaded = loaded["items"]
-    else:
-        items_loaded = (
-            N.explode_items(receipts_first.where(~F.col("_quarantine"))).where(~C.violation_flag("items")).count()
+        got[("items", "loaded")] = loaded["items"]
+    rows = [
+        (
+            c,
+            got[(c, "input_count")],
+            got[(c, "rejected")],
+            got[(c, "surviving")] - got[(c, "kept")],
+            got[(c, "quarantined")],
+            got[(c, "kept")] - got[(c, "quarantined")],
         )
+        for c in schemas.COLLECTIONS
+    ]
+    items_loaded = got[("items", "loaded")]
     rows.append(
         (
             "items",
-            element_stats["input_count"],
-            element_stats["rejected"],
-            element_stats["kept_all"] - kept_first,
-            kept_first - items_loaded,
+            got[("items", "input_count")],
+            got[("items", "rejected")],
+            got[("items", "kept_all")] - got[("items", "kept_first")],
+            got[("items", "kept_first")] - items_loaded,
             items_loaded,
         )
     )
