@@ -25,11 +25,11 @@ from receiptlake.plans import reports as R
 from receiptlake.plans import validation as V
 from receiptlake.session import prepare, storage_root
 from receiptlake.sources.exports import read_exports, scan_export_lines as _scan
-from receiptlake.sources.store import TableStore, fingerprint
+from receiptlake.sources.store import TableStore, bucket_count, fingerprint
 from receiptlake.streaming import ingest as S
 
 # Bumped whenever the normalisation rules change, so earlier loads are not reused.
-LOAD_RULES_VERSION = "2"
+LOAD_RULES_VERSION = "3"
 
 
 def _export_paths(source_dir: str) -> list[str]:
@@ -55,9 +55,14 @@ def run_full_refresh(spark: SparkSession, source_dir: str, on_violation: str = "
         store_for(spark, source_dir),
         on_violation,
         source_fingerprint(spark, source_dir),
+        buckets=_buckets(spark, source_dir),
     )
 
 
+def _buckets(spark: SparkSession, source_dir: str) -> int:
+    return bucket_count(spark, [_export_paths(source_dir)[2]])
+
+
 def committed_run(spark: SparkSession, source_dir: str) -> tuple[TableStore, str]:
     """Newest committed load of exactly this input, loading it first if there is none."""
     prepare(spark)
@@ -65,7 +70,7 @@ def committed_run(spark: SparkSession, source_dir: str) -> tuple[TableStore, str
     fp = source_fingerprint(spark, source_dir)
     run_id = store.latest(fp)
     if run_id is None:
-        L.full_refresh_load(read_exports(spark, source_dir), store, "quarantine", fp)
+        L.full_refresh_load(read_exports(spark, source_dir), store, "quarantine", fp, buckets=_buckets(spark, source_dir))
         run_id = store.latest(fp)
     return store, run_id
 
@@ -307,7 +312,7 @@ def incremental_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the export files not loaded before into the incremental tables; row counts after the run."""
     prepare(spark)
     store = TableStore(spark, f"{store_for(spark, source_dir).root}/incremental")
-    return I.incremental_load(read_exports(spark, source_dir), store)
+    return I.incremental_load(read_exports(spark, source_dir), store, buckets=_buckets(spark, source_dir))
 
 
 def upsert_receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:

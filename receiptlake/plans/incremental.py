@@ -49,7 +49,9 @@ def _new_lines(exports: ExportLines, collection: str, loaded: DataFrame | None,
     return lines
 
 
-def incremental_load(exports: ExportLines, store: TableStore, until_file: str | None = None) -> DataFrame:
+def incremental_load(
+    exports: ExportLines, store: TableStore, until_file: str | None = None, buckets: int = 8
+) -> DataFrame:
     """Load every export file not loaded before (only names up to ``until_file`` when given).
 
     Returns one row per table with its row count after the run.
@@ -101,12 +103,7 @@ def incremental_load(exports: ExportLines, store: TableStore, until_file: str |
     prepared = L.assemble(
         {c: state(f"first_{c}") for c in schemas.COLLECTIONS}, state("line_rejects"), state("dropped")
     )
-    counts = {}
-    outputs = {**prepared.tables, "rejects": prepared.rejects, "dropped_items": prepared.dropped}
-    for name, df in outputs.items():
-        path = store.table_path(run_id, name)
-        write_table(df, path)
-        counts[name] = spark.read.parquet(path).count()
+    counts = L.write_outputs(store, run_id, prepared, buckets)
     store.commit(run_id, "incremental", counts)
     return spark.createDataFrame([(t, counts[t]) for t in schemas.TABLES], "table_name string, row_count long")
 

@@ -26,7 +26,7 @@ from receiptlake import schemas
 from receiptlake.operators import constraints as C
 from receiptlake.operators import normalize as N
 from receiptlake.sources.exports import ExportLines
-from receiptlake.sources.store import TableStore, new_run_id, write_table
+from receiptlake.sources.store import BUCKETED, TableStore, new_run_id, write_table
 
 
 class LoadFailed(RuntimeError):
@@ -166,11 +166,26 @@ def _normalised_checks(lines: dict[str, DataFrame], first: dict[str, DataFrame])
     )
 
 
+def write_outputs(store: TableStore, run_id: str, prepared: PreparedLoad, buckets: int) -> dict[str, int]:
+    """Write the tables (receipts and items bucketed by receipt_id), rejects and dropped items."""
+    counts: dict[str, int] = {}
+    outputs = {**prepared.tables, "rejects": prepared.rejects, "dropped_items": prepared.dropped}
+    for name, df in outputs.items():
+        path = store.table_path(run_id, name)
+        if name in BUCKETED:
+            store.write_bucketed(df, run_id, name, buckets)
+        else:
+            write_table(df, path)
+        counts[name] = store.spark.read.parquet(path).count()
+    return counts
+
+
 def full_refresh_load(
     exports: ExportLines,
     store: TableStore,
     on_violation: str = "quarantine",
     source_fingerprint: str = "",
+    buckets: int = 8,
 ) -> DataFrame:
     """Replace users, brands, receipts and items (plus rejects) with a fresh load.
 
@@ -183,12 +198,7 @@ def full_refresh_load(
         if on_violation == "fail":
             _fail_on_violations(prepared)
         run_id = new_run_id()
-        counts: dict[str, int] = {}
-        outputs = {**prepared.tables, "rejects": prepared.rejects, "dropped_items": prepared.dropped}
-        for name, df in outputs.items():
-            path = store.table_path(run_id, name)
-            write_table(df, path)
-            counts[name] = store.spark.read.parquet(path).count()
+        counts = write_outputs(store, run_id, prepared, buckets)
         write_table(prepared.checks.coalesce(1), store.table_path(run_id, "checks"))
         reconciliation = _reconcile(store.spark, prepared.lines, prepared.first, counts)
         write_table(reconciliation.coalesce(1), store.table_path(run_id, "reconciliation"))

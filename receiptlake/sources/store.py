@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 from receiptlake import schemas
 
 COMMIT = "_commit"
+LAYOUT = "_layout"
+
+# Tables written bucketed by receipt_id, so joins of receipts and items on it,
+# and aggregations keyed by it, need no shuffle of either side.
+BUCKETED = {"receipts": "receipt_id", "items": "receipt_id"}
+BUCKET_BYTES = 256 * 1024 * 1024
 
 
 def _fs(spark: SparkSession, path: str):
@@ -118,13 +124,59 @@ class TableStore:
             .select("table_name", "row_count")
         )
 
+    def catalog_name(self, run_id: str, table: str) -> str:
+        import hashlib
+
+        digest = hashlib.sha256(f"{self.root}/{run_id}".encode()).hexdigest()[:20]
+        return f"receiptlake_{digest}_{table}"
+
+    def write_bucketed(self, df: DataFrame, run_id: str, table: str, buckets: int) -> None:
+        """Write a table bucketed (and sorted) by its join key into the run folder.
+
+        Rows are first hash-partitioned into exactly ``buckets`` partitions on
+        the key, so each task writes one file per bucket it owns.
+        """
+        key = BUCKETED[table]
+        (
+            df.repartition(buckets, key)
+            .write.mode("error")
+            .bucketBy(buckets, key)
+            .sortBy(key)
+            .option("path", self.table_path(run_id, table))
+            .saveAsTable(self.catalog_name(run_id, table))
+        )
+        self.spark.createDataFrame([(table, key, buckets)], "table_name string, bucket_column string, buckets int") \
+            .coalesce(1).write.mode("append").json(f"{self.run_path(run_id)}/{LAYOUT}")
+
+    def layout(self, run_id: str) -> dict[str, tuple[str, int]]:
+        path = f"{self.run_path(run_id)}/{LAYOUT}"
+        if not exists(self.spark, path):
+            return {}
+        rows = self.spark.read.schema("table_name string, bucket_column string, buckets int").json(path).collect()
+        return {r.table_name: (r.bucket_column, r.buckets) for r in rows}
+
     def read(self, run_id: str, table: str) -> DataFrame:
         schema = schemas.TABLES.get(table) or (schemas.REJECTS if table == "rejects" else None)
+        bucketing = self.layout(run_id).get(table) if table in BUCKETED else None
+        if bucketing is not None and schema is not None:
+            return self._bucketed_table(run_id, table, schema, *bucketing)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.table_path(run_id, table))
 
+    def _bucketed_table(self, run_id: str, table: str, schema, key: str, buckets: int) -> DataFrame:
+        """Register the stored bucketed files as a catalog table (once per session) and read it."""
+        name = self.catalog_name(run_id, table)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            location = self.table_path(run_id, table).replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+        return self.spark.table(name).select(*schema.fieldNames())
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write one table version; a retried task or stage rewrites only its own files."""
@@ -134,3 +186,16 @@ def write_table(df: DataFrame, path: str) -> None:
 def empty_like(spark: SparkSession, table: str) -> DataFrame:
     schema = schemas.TABLES[table]
     return spark.createDataFrame([], schema).select(*[F.col(c) for c in schema.fieldNames()])
+
+
+def bucket_count(spark: SparkSession, paths: list[str]) -> int:
+    """Buckets for the receipt tables: about 256 MB of raw input per bucket, a power of two, 8 to 65536."""
+    total = 0
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        if fs.exists(jpath):
+            total += fs.getContentSummary(jpath).getLength()
+    n = 8
+    while n < 65536 and n * BUCKET_BYTES < total:
+        n *= 2
+    return n
