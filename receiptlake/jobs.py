@@ -204,6 +204,9 @@ approx_brand_monthly_receipts = _report(R.approx_brand_monthly_receipts)
 monthly_top_brands_by_scan = _report(R.monthly_top_brands_by_scan)
 brand_totals_known_users = _report(R.brand_totals_known_users)
 stakeholder_report = _report(R.stakeholder_report)
+brand_category_monthly_spend = _report(R.brand_category_monthly_spend)
+points_award_latency = _report(R.points_award_latency)
+member_signup_cohorts = _report(R.member_signup_cohorts)
 
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -479,3 +479,63 @@ def stakeholder_report(t: LoadedTables) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.orderBy("section", "line")
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def brand_category_monthly_spend(t: LoadedTables) -> DataFrame:
+    """Spend, units and distinct receipts per brand category and purchase month.
+
+    Items join every brand row sharing their barcode, as in the brand
+    reports; items are combined per (receipt, category) before the receipt
+    join, so each receipt contributes one row per category.
+    """
+    lines = item_brands(t.items, t.brands, ("receipt_id", "final_price", "quantity_purchased"), ("category",))
+    per_receipt = lines.groupBy("receipt_id", "category").agg(
+        F.sum(line_amount()).alias("spend"), F.sum("quantity_purchased").alias("units")
+    )
+    dated = per_receipt.join(t.receipts.select("receipt_id", "purchase_date"), "receipt_id")
+    return dated.groupBy("category", month_label(F.col("purchase_date")).alias("month")).agg(
+        _money(F.sum("spend")).alias("total_spend"),
+        F.sum("units").cast("long").alias("units"),
+        F.count(F.lit(1)).alias("receipt_count"),
+    )
+
+
+def points_award_latency(t: LoadedTables) -> DataFrame:
+    """Per scan month and status: receipts, how many got points, and days from scan to award."""
+    days = F.datediff("points_awarded_date", "scanned_date")
+    return (
+        t.receipts.where(F.col("scanned_date").isNotNull())
+        .groupBy(month_label(F.col("scanned_date")).alias("scan_month"), status_key(F.col("status")).alias("status_key"))
+        .agg(
+            F.count(F.lit(1)).alias("receipt_count"),
+            F.count("points_awarded_date").alias("awarded_count"),
+            F.avg(days).alias("avg_days_to_award"),
+            F.max(days).alias("max_days_to_award"),
+        )
+    )
+
+
+def member_signup_cohorts(t: LoadedTables) -> DataFrame:
+    """Members per sign-up month and how many of them scanned a receipt in each month.
+
+    Receipts are first reduced to distinct (member, scan month) pairs on the
+    map side, so a very active member is a few rows before the member join.
+    """
+    active = (
+        t.receipts.where(F.col("user_id").isNotNull() & F.col("scanned_date").isNotNull())
+        .select("user_id", month_label(F.col("scanned_date")).alias("active_month"))
+        .distinct()
+    )
+    members = t.users.where(F.col("user_id").isNotNull() & F.col("created_date").isNotNull()).select(
+        "user_id", month_label(F.col("created_date")).alias("signup_month")
+    )
+    cohorts = members.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    activity = active.join(members, "user_id").groupBy("signup_month", "active_month").agg(
+        F.count(F.lit(1)).alias("active_members")
+    )
+    return activity.join(cohorts, "signup_month").select(
+        "signup_month", "active_month", "cohort_size", "active_members"
+    )
