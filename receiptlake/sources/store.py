@@ -68,6 +68,10 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:32]
 
 
+# Facts about committed runs never change, so they are read once per process.
+_RUN_FACTS: dict[tuple[str, str], object] = {}
+
+
 def new_run_id() -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
@@ -108,14 +112,17 @@ class TableStore:
         return None
 
     def source_of(self, run_id: str) -> str | None:
-        rows = (
-            self.spark.read.schema("run_id string, source string, table_name string, row_count long")
-            .json(f"{self.run_path(run_id)}/{COMMIT}")
-            .select("source")
-            .limit(1)
-            .collect()
-        )
-        return rows[0]["source"] if rows else None
+        key = (self.run_path(run_id), "source")
+        if key not in _RUN_FACTS:
+            rows = (
+                self.spark.read.schema("run_id string, source string, table_name string, row_count long")
+                .json(f"{self.run_path(run_id)}/{COMMIT}")
+                .select("source")
+                .limit(1)
+                .collect()
+            )
+            _RUN_FACTS[key] = rows[0]["source"] if rows else None
+        return _RUN_FACTS[key]
 
     def counts(self, run_id: str) -> DataFrame:
         return (
@@ -149,11 +156,18 @@ class TableStore:
             .coalesce(1).write.mode("append").json(f"{self.run_path(run_id)}/{LAYOUT}")
 
     def layout(self, run_id: str) -> dict[str, tuple[str, int]]:
+        """Bucketing of a committed run's tables (read once per process)."""
+        key = (self.run_path(run_id), "layout")
+        if key in _RUN_FACTS:
+            return _RUN_FACTS[key]
         path = f"{self.run_path(run_id)}/{LAYOUT}"
         if not exists(self.spark, path):
             return {}
         rows = self.spark.read.schema("table_name string, bucket_column string, buckets int").json(path).collect()
-        return {r.table_name: (r.bucket_column, r.buckets) for r in rows}
+        found = {r.table_name: (r.bucket_column, r.buckets) for r in rows}
+        if exists(self.spark, f"{self.run_path(run_id)}/{COMMIT}/_SUCCESS"):
+            _RUN_FACTS[key] = found
+        return found
 
     def read(self, run_id: str, table: str) -> DataFrame:
         schema = schemas.TABLES.get(table) or (schemas.REJECTS if table == "rejects" else None)
