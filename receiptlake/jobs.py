@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,7 +221,14 @@ def _stored_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     out: dict[str, DataFrame | None] = {}
     for table in schemas.TABLES:
         path = store.table_path(run_id, table)
-        out[table] = spark.read.parquet(path) if store_exists(spark, path) else None
+        if not store_exists(spark, path):
+            out[table] = None
+            continue
+        try:
+            out[table] = spark.read.parquet(path)
+        except AnalysisException:
+            # An empty table has no data files to take a schema from.
+            out[table] = store.read(run_id, table)
     return out
 
 

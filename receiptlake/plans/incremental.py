@@ -33,6 +33,7 @@ from receiptlake.sources.exports import ExportLines
 from receiptlake.sources.store import TableStore, new_run_id, write_table
 
 STATE = "_state"
+_LOADED_FILES = "collection string, export_file string"
 
 
 def _state_path(store: TableStore, run_id: str, name: str) -> str:
@@ -59,10 +60,13 @@ def incremental_load(
     spark = store.spark
     prev = store.latest()
 
-    def read(name: str) -> DataFrame | None:
-        return spark.read.parquet(_state_path(store, prev, name)) if prev else None
+    def read(name: str, schema) -> DataFrame | None:
+        """Previous state, read with the schema of this run's frames (an empty state has no files)."""
+        if not prev:
+            return None
+        return spark.read.schema(schema).parquet(_state_path(store, prev, name))
 
-    loaded = read("loaded_files")
+    loaded = read("loaded_files", _LOADED_FILES)
 
     batch_lines = {
         c: N._LINE_OF[c](_new_lines(exports, c, loaded, until_file)).drop("doc") for c in schemas.COLLECTIONS
@@ -71,7 +75,7 @@ def incremental_load(
     for c in schemas.COLLECTIONS:
         batch_first = L._first_rows(batch_lines[c], c)
         if prev:
-            merged = read(f"first_{c}").unionByName(batch_first)
+            merged = read(f"first_{c}", batch_first.schema).unionByName(batch_first)
             batch_first = N.first_per_key(merged, schemas.KEYS[c], batch_first.columns)
         first[c] = batch_first
     line_rejects = L._line_rejects(batch_lines["users"])
@@ -80,14 +84,15 @@ def incremental_load(
     dropped = L._dropped(batch_lines["receipts"])
     files = None
     for c in schemas.COLLECTIONS:
-        part = batch_lines[c].select(F.lit(c).alias("collection"), "export_file").distinct()
+        part = batch_lines[c].select(F.lit(c).alias("collection"), F.col("export_file").cast("string")).distinct()
         files = part if files is None else files.unionByName(part)
     if prev:
-        line_rejects = read("line_rejects").unionByName(line_rejects)
-        dropped = read("dropped").unionByName(dropped)
+        line_rejects = read("line_rejects", line_rejects.schema).unionByName(line_rejects)
+        dropped = read("dropped", dropped.schema).unionByName(dropped)
         files = loaded.unionByName(files)
 
     run_id = new_run_id()
+    written: dict[str, object] = {}
     # State first: the tables below are derived from it, read back from storage.
     for name, df in (
         *[(f"first_{c}", first[c]) for c in schemas.COLLECTIONS],
@@ -96,9 +101,10 @@ def incremental_load(
         ("loaded_files", files),
     ):
         write_table(df, _state_path(store, run_id, name))
+        written[name] = df.schema
 
     def state(name: str) -> DataFrame:
-        return spark.read.parquet(_state_path(store, run_id, name))
+        return spark.read.schema(written[name]).parquet(_state_path(store, run_id, name))
 
     prepared = L.assemble(
         {c: state(f"first_{c}") for c in schemas.COLLECTIONS}, state("line_rejects"), state("dropped")

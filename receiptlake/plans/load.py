@@ -176,7 +176,7 @@ def write_outputs(store: TableStore, run_id: str, prepared: PreparedLoad, bucket
             store.write_bucketed(df, run_id, name, buckets)
         else:
             write_table(df, path)
-        counts[name] = store.spark.read.parquet(path).count()
+        counts[name] = store.spark.read.schema(df.schema).parquet(path).count()
     return counts
 
 

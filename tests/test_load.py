@@ -148,3 +148,15 @@ def test_load_outputs_equal_direct_computation(spark, data_dir):
     assert rows(jobs.record_rejects(spark, source)) == rows(N.record_rejects(exports))
     assert rows(jobs.dropped_items(spark, source)) == rows(N.dropped_items(exports))
     assert rows(jobs.check_constraints(spark, source)) == rows(L.check_constraints(exports))
+
+
+def test_empty_exports_give_empty_typed_tables(spark, scratch_dir):
+    empty = write_exports(spark, f"{scratch_dir}/empty", [], [], [])
+    store = TableStore(spark, f"{scratch_dir}/store")
+    counts = {r.table_name: r.row_count for r in L.full_refresh_load(read_exports(spark, empty), store).collect()}
+    assert counts == {"users": 0, "brands": 0, "receipts": 0, "items": 0}
+    run = store.latest()
+    for table, schema in schemas.TABLES.items():
+        df = store.read(run, table)
+        assert df.count() == 0
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
