@@ -30,7 +30,7 @@ from receiptlake.sources.store import TableStore, bucket_count, fingerprint
 from receiptlake.streaming import ingest as S
 
 # Bumped whenever the normalisation rules change, so earlier loads are not reused.
-LOAD_RULES_VERSION = "3"
+LOAD_RULES_VERSION = "4"
 
 
 def _export_paths(source_dir: str) -> list[str]:
@@ -89,24 +89,53 @@ def _exports(spark: SparkSession, source_dir: str):
 # ---------------------------------------------------------------- raw exports
 
 
+def parsed_lines(spark: SparkSession, source_dir: str, collection: str) -> DataFrame:
+    """Every line of one collection as parsed by the committed load of this input.
+
+    Parse status, rejection detail and typed columns (receipts also carry
+    their cut item lists); the raw text is kept only for rejected lines, in
+    the rejects table.
+    """
+    store, run_id = committed_run(spark, source_dir)
+    return spark.read.schema(N.line_schema(spark, collection)).parquet(store.table_path(run_id, f"lines_{collection}"))
+
+
+def _survivors(spark: SparkSession, source_dir: str, collection: str) -> DataFrame:
+    return N.stored_survivors(parsed_lines(spark, source_dir, collection))
+
+
 def scan_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _scan(_exports(spark, source_dir))
+    """Every raw line with its source position and parse status."""
+    parts = [
+        parsed_lines(spark, source_dir, c).select("collection", "line_id", "export_file", "line_no", "parse_status")
+        for c in schemas.COLLECTIONS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def normalize_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.normalize_users(_exports(spark, source_dir))
+    """One typed row per user id, the first surviving line in source order."""
+    rows = _survivors(spark, source_dir, "users")
+    return N.first_per_key(rows, "user_id", schemas.USERS.fieldNames()).select(*schemas.USERS.fieldNames())
 
 
 def normalize_brands(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.normalize_brands(_exports(spark, source_dir))
+    """One typed row per brand id, the first surviving line in source order."""
+    rows = _survivors(spark, source_dir, "brands")
+    return N.first_per_key(rows, "brand_id", schemas.BRANDS.fieldNames()).select(*schemas.BRANDS.fieldNames())
 
 
 def normalize_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.normalize_receipts(_exports(spark, source_dir))
+    """One typed receipt header per surviving line, without deduplication."""
+    return _survivors(spark, source_dir, "receipts").select("line_id", *schemas.RECEIPTS.fieldNames())
 
 
 def normalize_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.normalize_items(_exports(spark, source_dir))
+    """Item rows of every surviving receipt line, each list cut at its first malformed element."""
+    return N.explode_items(_survivors(spark, source_dir, "receipts")).select(
+        "item_id", "line_id", "position", "receipt_id", "barcode", "description",
+        "item_price", "final_price", "quantity_purchased",
+    )
 
 
 def _from_load(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -147,7 +176,8 @@ def profile_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.duplicate_ids(_exports(spark, source_dir))
+    """Ids on several surviving lines, before deduplication, and whether the copies agree."""
+    return P.duplicate_ids_of({c: _survivors(spark, source_dir, c) for c in schemas.COLLECTIONS})
 
 
 def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,4 +358,4 @@ def incremental_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current row per receipt id, the latest modification winning, with its version count."""
-    return I.latest_receipts(I.upsert_receipts_latest(_exports(spark, source_dir)))
+    return I.latest_receipts(I.merge_versions(I.versioned(_survivors(spark, source_dir, "receipts"))))

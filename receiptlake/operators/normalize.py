@@ -336,6 +336,19 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))))
 
 
+def line_schema(spark, collection: str):
+    """Schema of the parsed lines of a collection (as the load stores them, without the raw text)."""
+    from receiptlake import schemas as S
+
+    empty = spark.createDataFrame([], S.EXPORT_LINE_SCHEMA)
+    return _LINE_OF[collection](empty).drop("body").schema
+
+
+def stored_survivors(lines: DataFrame) -> DataFrame:
+    """Surviving lines of a stored parsed-lines table (a plain filter the reader can push down)."""
+    return lines.where((F.col("parse_status") == "ok") & (F.col("invalid_detail") == ""))
+
+
 def surviving(lines: DataFrame) -> DataFrame:
     """Lines that parse as one object and break no rule."""
     return keep_rows(lines, (F.col("parse_status") == "ok") & (F.col("invalid_detail") == ""))

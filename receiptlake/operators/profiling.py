@@ -94,9 +94,14 @@ _KEY = {"users": "user_id", "brands": "brand_id", "receipts": "receipt_id"}
 
 def duplicate_ids(exports: ExportLines) -> DataFrame:
     """Ids on two or more surviving lines, with how many distinct versions the copies hold."""
+    return duplicate_ids_of({c: N.surviving(N.classified(exports, c)) for c in schemas.COLLECTIONS})
+
+
+def duplicate_ids_of(survivors: dict[str, DataFrame]) -> DataFrame:
+    """:func:`duplicate_ids` over given surviving lines per collection."""
     parts = []
     for collection in schemas.COLLECTIONS:
-        rows = N.surviving(N.classified(exports, collection))
+        rows = survivors[collection]
         key = _KEY[collection]
         values = F.struct(*schemas.TABLES[collection].fieldNames())
         grouped = (

@@ -119,7 +119,12 @@ def incremental_load(
 
 def _versioned_receipts(exports: ExportLines) -> DataFrame:
     """Surviving receipt rows with a version key, one merge-state row each."""
-    rows = N.surviving(N.classified(exports, "receipts")).where(F.col("receipt_id").isNotNull())
+    return versioned(N.surviving(N.classified(exports, "receipts")))
+
+
+def versioned(survivors: DataFrame) -> DataFrame:
+    """Merge-state rows (version key, receipt row, items) of surviving receipt lines."""
+    rows = survivors.where(F.col("receipt_id").isNotNull())
     return rows.select(
         "receipt_id",
         F.struct(

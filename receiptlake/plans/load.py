@@ -199,6 +199,8 @@ def full_refresh_load(
             _fail_on_violations(prepared)
         run_id = new_run_id()
         counts = write_outputs(store, run_id, prepared, buckets)
+        for c in schemas.COLLECTIONS:
+            write_table(prepared.lines[c].drop("body"), store.table_path(run_id, f"lines_{c}"))
         write_table(prepared.checks.coalesce(1), store.table_path(run_id, "checks"))
         reconciliation = _reconcile(store.spark, prepared.lines, prepared.first, counts)
         write_table(reconciliation.coalesce(1), store.table_path(run_id, "reconciliation"))

@@ -148,6 +148,15 @@ def test_load_outputs_equal_direct_computation(spark, data_dir):
     assert rows(jobs.record_rejects(spark, source)) == rows(N.record_rejects(exports))
     assert rows(jobs.dropped_items(spark, source)) == rows(N.dropped_items(exports))
     assert rows(jobs.check_constraints(spark, source)) == rows(L.check_constraints(exports))
+    assert rows(jobs.duplicate_ids(spark, source)) == rows(P.duplicate_ids(exports))
+    assert rows(jobs.normalize_users(spark, source)) == rows(N.normalize_users(exports))
+    assert rows(jobs.normalize_items(spark, source)) == rows(N.normalize_items(exports))
+
+    from receiptlake.plans import incremental as I
+    from receiptlake.sources import scan_export_lines
+
+    assert rows(jobs.upsert_receipts_latest(spark, source)) == rows(I.latest_receipts(I.upsert_receipts_latest(exports)))
+    assert rows(jobs.scan_export_lines(spark, source)) == rows(scan_export_lines(exports))
 
 
 def test_empty_exports_give_empty_typed_tables(spark, scratch_dir):
