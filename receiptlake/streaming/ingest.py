@@ -3,13 +3,15 @@
 Export lines arrive as new Parquet files of the landing tables.  Parsing,
 classification and normalisation are the same stateless expressions the
 batch loaders use.  Where a result keeps only the first line per id, a
-custom stateful operator (``applyInPandasWithState`` keyed by the id) keeps
-a "seen" flag per id in the state store: the first batch that holds an id
-emits that id's earliest line in source order, later batches emit nothing
-for it.  State and progress live in the query's checkpoint.
-
-Outputs are written by Parquet file sinks, whose commit log makes each
-micro-batch visible exactly once, so stopping and restarting from the
+streaming aggregation keeps, per id in the state store, the earliest line
+in source order (with the few fields the result needs) and the time of the
+id's latest micro-batch; the micro-batch in which an id first appears emits
+it, later ones do not.  State and progress live in the query's checkpoint,
+and everything runs in the JVM.
+
+Outputs are written either by Parquet file sinks, whose commit log makes
+each micro-batch visible exactly once, or into one folder per micro-batch
+that a replayed batch overwrites; so stopping and restarting from the
 checkpoint neither loses nor repeats rows.  Each job runs with an
 ``availableNow`` trigger: it processes every line that has arrived, then
 stops; running it again picks up only new files.
@@ -17,25 +19,18 @@ stops; running it again picks up only new files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from receiptlake import schemas
 from receiptlake.operators import constraints as C
 from receiptlake.operators import normalize as N
 from receiptlake.operators.brand_lines import brand_side
-from receiptlake.functions.values import month_label, rtrim_blank
+from receiptlake.functions.values import month_label
 from receiptlake.session import prepare
 from receiptlake.sources.store import _fs
 
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType(), False)])
-
-
 def _stream_path(spark: SparkSession, path: str) -> str:
     """The file source watches folders; a table stored as one file is watched through a one-file glob."""
     fs, jpath = _fs(spark, path)
@@ -63,31 +58,43 @@ def read_line_stream(
 
 
 def first_seen(rows: DataFrame, key: str) -> DataFrame:
-    """Keep, per ``key``, only the earliest row of the first micro-batch that holds the key.
-
-    Rows must carry ``export_file`` and ``line_no`` (source order).  Later
-    rows of a key already seen are dropped, even when they differ.  The
-    group of one key within one micro-batch is what reaches Python, so the
-    memory needed is bounded by the batch size.
+    """Per ``key``: its earliest row in source order and the batch time of its latest row.
+
+    A streaming aggregation in update mode: the state store keeps, per key,
+    ``min(struct(export_file, line_no, arrived, payload...))`` and the latest
+    arrival.  ``current_timestamp()`` is the micro-batch's own time (fixed
+    in the offset log, so a replayed batch sees the same value).  Each
+    micro-batch outputs the keys it touched; :func:`new_keys` keeps those
+    whose earliest row arrived in that same batch.  Rows are combined on the
+    map side first, so a hot key costs one row per task per batch.
     """
-    schema = rows.schema
-    names = schema.fieldNames()
-
-    def keep_first(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        best, best_pos = None, None
-        for pdf in batches:
-            for i, pos in enumerate(zip(pdf["export_file"], pdf["line_no"])):
-                if best_pos is None or pos < best_pos:
-                    best, best_pos = pdf.iloc[[i]], pos
-        if best is None:
-            return
-        state.update((True,))
-        yield best[names]
-
-    return rows.groupBy(key).applyInPandasWithState(
-        keep_first, schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    payload = [c for c in rows.columns if c not in (key, "export_file", "line_no")]
+    stamped = rows.withColumn("_arrived", F.current_timestamp())
+    return stamped.groupBy(key).agg(
+        F.min(F.struct("export_file", "line_no", "_arrived", *payload)).alias("_first"),
+        F.max("_arrived").alias("_last"),
+    )
+
+
+def new_keys(batch: DataFrame, key: str) -> DataFrame:
+    """Keys first seen in this micro-batch, with their earliest row's payload."""
+    return batch.where(F.col("_first._arrived") == F.col("_last")).select(key, "_first.*").drop(
+        "_arrived", "export_file", "line_no"
+    )
+
+
+def _emit_per_batch(df: DataFrame, key: str, out: str, name: str, shape) -> object:
+    """Start an update-mode query writing ``shape(new keys)`` of each micro-batch to its own folder."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        shape(new_keys(batch, key)).write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+
+    return (
+        df.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{out}/_checkpoints/{name}")
+        .trigger(availableNow=True)
+        .start()
     )
 
 
@@ -154,42 +161,39 @@ def ingest_users(spark: SparkSession, line_path: str, out: str, files_per_batch:
     prepare(spark)
     lines = N.user_lines(read_line_stream(spark, line_path, files_per_batch))
     rows = N.surviving(lines).select("export_file", "line_no", *schemas.USERS.fieldNames())
-    members = first_seen(rows, "user_id")
-    _run_all(
-        [
-            _sink(members, f"{out}/users", f"{out}/_checkpoints/users"),
-            _sink(N._rejects_of(lines), f"{out}/rejects", f"{out}/_checkpoints/rejects"),
-        ]
+    members = _emit_per_batch(
+        first_seen(rows, "user_id"), "user_id", out, "users", lambda df: df.select(*schemas.USERS.fieldNames())
     )
+    _run_all([members, _sink(N._rejects_of(lines), f"{out}/rejects", f"{out}/_checkpoints/rejects")])
 
 
-def _first_receipts(spark: SparkSession, line_path: str, files_per_batch: int | None) -> DataFrame:
-    """First surviving line per receipt id, with its quarantine flag and parsed items."""
+def _receipt_firsts(spark: SparkSession, line_path: str, files_per_batch: int | None, payload: list[Column]) -> DataFrame:
     lines = N.receipt_lines(read_line_stream(spark, line_path, files_per_batch))
-    rows = N.surviving(lines).select(
-        "export_file", "line_no", "line_id", "receipt_id", "purchase_date",
-        F.to_json("items").alias("items_json"),
-        C.violation_flag("receipts").alias("quarantined"),
-    )
-    first = first_seen(rows, "receipt_id")
-    return first.withColumn("items", F.from_json("items_json", f"array<{N.ITEM_STRUCT}>")).drop("items_json")
+    rows = N.surviving(lines).select("export_file", "line_no", "receipt_id", *payload)
+    return first_seen(rows, "receipt_id")
 
 
-def _kept_items(first: DataFrame) -> DataFrame:
-    items = N.explode_items(first.where(~F.col("quarantined")), extra=["purchase_date"])
-    return items.where(~C.violation_flag("items"))
+def _loadable_items() -> Column:
+    """Items a load would write for a receipt line: none if the receipt is quarantined."""
+    keep = F.filter("items", lambda x: F.coalesce(F.char_length(x["barcode"]) <= 100, F.lit(True)))
+    return F.when(C.violation_flag("receipts"), F.array().cast(f"array<{N.ITEM_STRUCT}>")).otherwise(keep)
 
 
 def ingest_bad_items(spark: SparkSession, line_path: str, out: str, files_per_batch: int | None = None) -> None:
     """Item quality findings per receipt, from the first surviving line of each receipt id."""
     prepare(spark)
-    items = _kept_items(_first_receipts(spark, line_path, files_per_batch))
-    bad = (
-        F.col("barcode").isNull() | rtrim_blank(F.col("barcode"))
-        | F.col("final_price").isNull() | F.col("quantity_purchased").isNull()
+    bad = F.size(
+        F.filter(
+            _loadable_items(),
+            lambda x: x["barcode"].isNull() | (F.rtrim(x["barcode"]) == "")
+            | x["final_price"].isNull() | x["quantity_purchased"].isNull(),
+        )
+    ).cast("long")
+    firsts = _receipt_firsts(spark, line_path, files_per_batch, [bad.alias("issue_count")])
+    query = _emit_per_batch(
+        firsts, "receipt_id", out, "bad_items", lambda df: df.where(F.col("issue_count") > 0).select("receipt_id", "issue_count")
     )
-    findings = items.select("receipt_id", "item_id", bad.alias("bad")).where("bad").drop("bad")
-    _run_all([_sink(findings, f"{out}/bad_items", f"{out}/_checkpoints/bad_items")])
+    _run_all([query])
 
 
 def ingest_brand_receipts(
@@ -197,14 +201,19 @@ def ingest_brand_receipts(
 ) -> None:
     """(brand name, purchase month, receipt) rows for each receipt id's first surviving line.
 
-    ``brands`` is the fixed brand table; the stream joins it on barcode.
+    ``brands`` is the fixed brand table, joined (size-checked broadcast) to
+    the barcodes of each newly seen receipt inside the micro-batch.
     """
     prepare(spark)
-    items = _kept_items(_first_receipts(spark, line_path, files_per_batch))
-    lines = items.where(F.col("barcode").isNotNull()).join(brand_side(brands), "barcode").select(
-        F.col("name").alias("brand_name"), month_label(F.col("purchase_date")).alias("month"), "receipt_id"
-    )
-    _run_all([_sink(lines, f"{out}/brand_receipts", f"{out}/_checkpoints/brand_receipts")])
+    barcodes = F.transform(_loadable_items(), lambda x: x["barcode"]).alias("barcodes")
+    firsts = _receipt_firsts(spark, line_path, files_per_batch, [month_label(F.col("purchase_date")).alias("month"), barcodes])
+    side = brand_side(brands)
+
+    def shape(df: DataFrame) -> DataFrame:
+        codes = df.select("receipt_id", "month", F.explode("barcodes").alias("barcode")).where(F.col("barcode").isNotNull())
+        return codes.join(side, "barcode").select(F.col("name").alias("brand_name"), "month", "receipt_id").distinct()
+
+    _run_all([_emit_per_batch(firsts, "receipt_id", out, "brand_receipts", shape)])
 
 
 # ---------------------------------------------------------------- results over the sinks
@@ -220,18 +229,12 @@ def receipts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def users_result(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("export_file", T.StringType()), T.StructField("line_no", T.IntegerType()), *schemas.USERS.fields]
-    )
-    return _read(spark, f"{out}/users", schema).select(*schemas.USERS.fieldNames())
+    return _read(spark, f"{out}/users", schemas.USERS).select(*schemas.USERS.fieldNames())
 
 
 def bad_items_result(spark: SparkSession, out: str) -> DataFrame:
-    schema = "receipt_id string, item_id string"
-    return (
-        spark.read.schema(schema).parquet(f"{out}/bad_items")
-        .groupBy("receipt_id")
-        .agg(F.count(F.lit(1)).alias("issue_count"))
+    return spark.read.schema("receipt_id string, issue_count long").parquet(f"{out}/bad_items").select(
+        "receipt_id", "issue_count"
     )
 
 
@@ -239,6 +242,7 @@ def brand_receipts_result(spark: SparkSession, out: str) -> DataFrame:
     schema = "brand_name string, month string, receipt_id string"
     return (
         spark.read.schema(schema).parquet(f"{out}/brand_receipts")
+        .select("brand_name", "month", "receipt_id")
         .groupBy("brand_name", "month")
         .agg(F.count_distinct("receipt_id").alias("receipt_count"))
     )
