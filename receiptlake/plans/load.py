@@ -26,7 +26,10 @@ from receiptlake import schemas
 from receiptlake.operators import constraints as C
 from receiptlake.operators import normalize as N
 from receiptlake.sources.exports import ExportLines
-from receiptlake.sources.store import BUCKETED, TableStore, new_run_id, write_table
+from receiptlake.sources.store import BUCKETED, TableStore, new_run_id, remove_own_folder, write_table
+
+# Intermediate tables of one load, inside its run folder; removed once the run commits.
+STAGING = "_staging"
 
 
 class LoadFailed(RuntimeError):
@@ -128,16 +131,39 @@ def assemble(first: dict[str, DataFrame], line_rejects: DataFrame, dropped: Data
     return PreparedLoad(tables=tables, rejects=rejects, dropped=dropped, cached=list(cached or []))
 
 
-def prepare_load(exports: ExportLines, persist: bool = True) -> PreparedLoad:
-    """Build (lazily) the tables, rejects and dropped items of a full refresh."""
+def prepare_load(exports: ExportLines, persist: bool = True, store: TableStore | None = None, run_id: str | None = None) -> PreparedLoad:
+    """Build the tables, rejects and dropped items of a full refresh.
+
+    With a ``store`` and ``run_id`` the parsed lines, and then the first
+    receipt row per id, are written into the run folder and read back:
+    every later output reads those written tables, so lineage is cut at
+    shared storage and a lost executor costs a re-read, not a re-parse.
+    The raw text is kept only for lines a reject needs (rejected lines and
+    rows that break a key or length rule).  Without a store the same frames
+    are cached instead (``persist``).
+    """
+    spark = exports.users.sparkSession
     cached: list[DataFrame] = []
-    lines = {c: N.classified(exports, c).drop("doc") for c in schemas.COLLECTIONS}
-    if persist:
-        for c in schemas.COLLECTIONS:
-            lines[c] = lines[c].persist(StorageLevel.MEMORY_AND_DISK)
+    lines = {}
+    for c in schemas.COLLECTIONS:
+        parsed = N.classified(exports, c).drop("doc")
+        if store is not None:
+            keep_body = (F.col("parse_status") != "ok") | (F.col("invalid_detail") != "") | C.violation_flag(c)
+            parsed = parsed.withColumn("body", F.when(keep_body, F.col("body")))
+            path = store.table_path(run_id, f"lines_{c}")
+            write_table(parsed, path)
+            lines[c] = spark.read.schema(parsed.schema).parquet(path)
+        elif persist:
+            lines[c] = parsed.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(lines[c])
+        else:
+            lines[c] = parsed
     first = {c: _first_rows(lines[c], c) for c in schemas.COLLECTIONS}
-    if persist:
+    if store is not None:
+        path = f"{store.table_path(run_id, STAGING)}/first_receipts"
+        write_table(first["receipts"], path)
+        first["receipts"] = spark.read.schema(first["receipts"].schema).parquet(path)
+    elif persist:
         first["receipts"] = first["receipts"].persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(first["receipts"])
     line_rejects = _line_rejects(lines["users"])
@@ -193,18 +219,17 @@ def full_refresh_load(
     """
     if on_violation not in ("quarantine", "fail"):
         raise ValueError("on_violation must be 'quarantine' or 'fail'")
-    prepared = prepare_load(exports)
+    run_id = new_run_id()
+    prepared = prepare_load(exports, store=store, run_id=run_id)
     try:
         if on_violation == "fail":
             _fail_on_violations(prepared)
-        run_id = new_run_id()
         counts = write_outputs(store, run_id, prepared, buckets)
-        for c in schemas.COLLECTIONS:
-            write_table(prepared.lines[c].drop("body"), store.table_path(run_id, f"lines_{c}"))
         write_table(prepared.checks.coalesce(1), store.table_path(run_id, "checks"))
         reconciliation = _reconcile(store.spark, prepared.lines, prepared.first, counts)
         write_table(reconciliation.coalesce(1), store.table_path(run_id, "reconciliation"))
         store.commit(run_id, source_fingerprint, counts)
+        remove_own_folder(store.spark, store.table_path(run_id, STAGING))
     finally:
         prepared.release()
     spark = store.spark

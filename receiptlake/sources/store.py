@@ -213,3 +213,10 @@ def bucket_count(spark: SparkSession, paths: list[str]) -> int:
     while n < 65536 and n * BUCKET_BYTES < total:
         n *= 2
     return n
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller wrote earlier in the same job (staging data only)."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
