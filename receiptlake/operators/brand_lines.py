@@ -16,25 +16,45 @@ from pyspark.sql import functions as F
 # Largest brand table (rows) that is broadcast to every task.  A brand row is
 # at most a few hundred bytes, so this bounds the broadcast to tens of MB.
 BROADCAST_BRAND_ROWS = 250_000
+# Beyond that limit, each barcode's items are spread over this many salts.
+BARCODE_SALTS = 32
 
 
-def brand_side(brands: DataFrame, columns: tuple[str, ...] = ("name",)) -> DataFrame:
+def brand_side(brands: DataFrame, columns: tuple[str, ...] = ("name",), limit: int = BROADCAST_BRAND_ROWS) -> DataFrame:
     """Brands reduced to the join key and the columns a report needs.
 
     Broadcast when the table is provably small (its row count, read from
     file metadata for a plain table scan), otherwise left to a shuffle join.
     """
     side = brands.where(F.col("barcode").isNotNull()).select("barcode", *columns)
-    if brands.count() <= BROADCAST_BRAND_ROWS:
+    if brands.count() <= limit:
         return F.broadcast(side)
     return side
 
 
-def item_brands(items: DataFrame, brands: DataFrame, item_columns: tuple[str, ...], brand_columns: tuple[str, ...] = ("name",)) -> DataFrame:
-    """Items joined to every brand row sharing their barcode (inner, exact strings)."""
-    return items.where(F.col("barcode").isNotNull()).select("barcode", *item_columns).join(
-        brand_side(brands, brand_columns), "barcode"
-    )
+def item_brands(
+    items: DataFrame,
+    brands: DataFrame,
+    item_columns: tuple[str, ...],
+    brand_columns: tuple[str, ...] = ("name",),
+    limit: int = BROADCAST_BRAND_ROWS,
+    salts: int = BARCODE_SALTS,
+) -> DataFrame:
+    """Items joined to every brand row sharing their barcode (inner, exact strings).
+
+    A brand table within ``limit`` rows is broadcast.  A larger one is joined
+    by shuffle on (barcode, salt): each item takes a salt from a hash of its
+    own columns, and each brand row is repeated once per salt, so the items
+    of one very common barcode are spread over ``salts`` tasks instead of one.
+    The salt depends only on the row, so a retried task sees the same salt.
+    """
+    left = items.where(F.col("barcode").isNotNull()).select("barcode", *item_columns)
+    side = brands.where(F.col("barcode").isNotNull()).select("barcode", *brand_columns)
+    if brands.count() <= limit:
+        return left.join(F.broadcast(side), "barcode")
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int"))
+    spread = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(spread, ["barcode", "_salt"]).drop("_salt")
 
 
 def line_amount():

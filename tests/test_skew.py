@@ -64,3 +64,21 @@ def test_hot_member_and_hot_id(spark, scratch_dir):
     assert all("partial_" in line for line in below if "Aggregate" in line)
     dedup = N.normalize_users(exports)._jdf.queryExecution().executedPlan().toString()
     assert any("partial_min" in line for line in _exchange_inputs(dedup, "user_id"))
+
+
+def test_salted_brand_join_equals_broadcast(spark, scratch_dir):
+    from receiptlake.operators.brand_lines import item_brands
+
+    source = _build(spark, f"{scratch_dir}/landing2")
+    store = TableStore(spark, f"{scratch_dir}/store2")
+    L.full_refresh_load(read_exports(spark, source), store)
+    run = store.latest()
+    items, brands = store.read(run, "items"), store.read(run, "brands")
+    cols = ("item_id", "receipt_id", "final_price")
+    broadcast = item_brands(items, brands, cols)
+    salted = item_brands(items, brands, cols, limit=0, salts=7)
+    rows = lambda df: sorted(tuple(r) for r in df.select("item_id", "barcode", "name", "final_price").collect())
+    assert rows(salted) == rows(broadcast)
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(\(barcode#\d+ = barcode#\d+\) AND \(_salt#\d+ = _salt#\d+\)\)", plan)
+    assert "CartesianProduct" not in plan and "Join Cross" not in plan
