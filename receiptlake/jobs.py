@@ -25,7 +25,7 @@ from receiptlake.plans import load as L
 from receiptlake.plans import reports as R
 from receiptlake.plans import validation as V
 from receiptlake.session import prepare, storage_root
-from receiptlake.sources.exports import read_exports, scan_export_lines as _scan
+from receiptlake.sources.exports import read_exports
 from receiptlake.sources.store import TableStore, bucket_count, fingerprint
 from receiptlake.streaming import ingest as S
 
