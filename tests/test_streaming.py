@@ -80,3 +80,12 @@ def test_receipt_quality_and_brand_streams_match_batch(spark, waves, scratch_dir
     S.ingest_brand_receipts(spark, landing, t.brands, brand_sink, files_per_batch=3)
     assert _rows(S.bad_items_result(spark, bad_sink)) == _rows(R.bad_items_per_receipt(t))
     assert _rows(S.brand_receipts_result(spark, brand_sink)) == _rows(R.brand_monthly_receipts(t))
+
+
+def test_user_stream_on_odd_tables_keeps_one_null_id(spark, data_dir, scratch_dir):
+    source = f"{data_dir}/odd"
+    sink = f"{scratch_dir}/odd_users"
+    S.ingest_users(spark, f"{source}/user_exports.parquet", sink)
+    got = _rows(S.users_result(spark, sink))
+    assert got == _rows(N.normalize_users(read_exports(spark, source)))
+    assert sum(1 for r in got if r[0] is None) <= 1
