@@ -309,8 +309,13 @@ def nightly_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+# Bumped whenever a streaming job's logic or output layout changes: a stream's
+# checkpoint and outputs belong to one version of its query.
+STREAM_VERSION = "2"
+
+
 def _stream_out(spark: SparkSession, source_dir: str, name: str) -> str:
-    return f"{store_for(spark, source_dir).root}/streams/{name}"
+    return f"{store_for(spark, source_dir).root}/streams/v{STREAM_VERSION}/{name}"
 
 
 def _landing(source_dir: str, collection: str) -> str:
