@@ -23,7 +23,7 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 #: Characters of a text cut into pieces at a time.
 BLOCK = 1 << 20
 #: A worker forgets its pieces beyond this many.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 # Unicode's White_Space characters.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -56,16 +56,65 @@ class Pieces(dict[str, T]):
         while begin < len(text):
             cut = _CUT.search(text, begin + BLOCK)
             end = cut.start() if cut else len(text)
-            pieces = self.pattern.findall(text, begin, end)
+            pieces = self.cut(text[begin:end])
             if new := [p for p in set(pieces) if p not in self]:
                 if len(self) > REMEMBERED:
                     self.clear()
                     new = list(set(pieces))
-                encoded = load_tokenizer(self.name).encode_batch_fast(new, add_special_tokens=False)
-                self.update(zip(new, (self.value(e.ids) for e in encoded), strict=True))
+                self.learn(new)
             yield map(self.__getitem__, pieces)
             begin = end
 
+    def cut(self, text: str) -> list[str]:
+        return self.pattern.findall(text)
+
+    def learn(self, new: list[str]) -> None:
+        encoded = load_tokenizer(self.name).encode_batch_fast(new, add_special_tokens=False)
+        self.update(zip(new, (self.value(e.ids) for e in encoded), strict=True))
+
+
+# Byte-level vocabularies write bytes as characters: printable Latin-1 ones as themselves, the others from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+# Common characters that normalisation leaves alone once folded; an apostrophe may belong to the letters after it.
+_PLAIN = re.compile("[!-&(-~ß-öø-ÿ]+")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_PLAIN_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+class Words(Pieces[bytes]):
+    """Packed ids of words for tokenizers that fold case and split words into letters, single digits and the rest.
+
+    The parts of words of common characters go to the tokenizer's model
+    directly, once each; all other words go through the whole tokenizer.
+    """
+
+    def __init__(self, name: str):
+        super().__init__(name, False, lambda ids: np.array(ids, "<u4").tobytes())
+        self.parts: dict[str, bytes] = {}
+
+    def cut(self, text: str) -> list[str]:
+        # split() is faster, but also splits at four control characters.
+        return text.split() if not _SEPARATORS.search(text) else super().cut(text)
+
+    def learn(self, new: list[str]) -> None:
+        parts, tokenize, others = self.parts, load_tokenizer(self.name).model.tokenize, []
+        if len(parts) > REMEMBERED:
+            parts.clear()
+        for word in new:
+            folded = word.lower()
+            if "<|" in word or not _PLAIN.fullmatch(folded):
+                others.append(word)
+                continue
+            ids = []
+            for part in _PLAIN_PARTS.findall(folded):
+                if part not in parts:
+                    letters = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    parts[part] = b"".join([t.id.to_bytes(4, "little") for t in tokenize(letters)])
+                ids.append(parts[part])
+            self[word] = b"".join(ids)
+        super().learn(others)
+
 
 @lru_cache(maxsize=2)
 def counted(name: str) -> Pieces[int]:
@@ -74,9 +123,9 @@ def counted(name: str) -> Pieces[int]:
 
 
 @lru_cache(maxsize=2)
-def packed(name: str) -> Pieces[bytes]:
-    """Pieces without white space, with their ids as little-endian unsigned 32-bit integers."""
-    return Pieces(name, False, lambda ids: np.array(ids, "<u4").tobytes())
+def packed(name: str) -> Words:
+    """Words with their ids as little-endian unsigned 32-bit integers."""
+    return Words(name)
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
