@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlake.llm import decontaminate, language, licenses, neighbours, packing, quality, shards, simhash, substrings, tokens
+from receiptlake.llm.storage import ship_package
 
 #: One document in so many is held out from learning, by a checksum of its id.
 FOLDS = 5
@@ -21,6 +22,7 @@ LEAST_QUALITY = 0.3
 
 
 def _read(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet").select(*columns)
 
 

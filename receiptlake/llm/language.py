@@ -174,7 +174,8 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     ``score`` is the winning language's share of probability, all languages
     being equally likely beforehand.  A text that is null, empty or without any
     letter is ``und`` with score 0, and so is every text when no language was
-    learned.  Ties go to the language first in the alphabet.
+    learned.  Ties go to the language first in the alphabet.  Columns that
+    already have the new names are replaced.
     """
     names = np.array([*trees.languages, UNDETERMINED], object)
 

@@ -220,7 +220,8 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_label: int = TRAININ
 def score(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """``documents`` (with ``text``) plus ``score``, the probability of quality 1.
 
-    Null texts score like empty ones.  Without a model every score is 0.5.
+    Null texts score like empty ones.  Without a model every score is 0.5.  A
+    column ``score`` that is there already is replaced.
     """
     if model is None:
         return documents.withColumn("score", F.lit(0.5))

@@ -66,7 +66,8 @@ def assign_shards(documents: DataFrame, shards: int, virtual_nodes: int = VIRTUA
 
     ``home_shard`` owns the document's arc; it differs from ``shard`` only for
     overflow.  Repeated rows are placed as often as they occur; null ids share
-    one position on the ring.  An empty table gives an empty result.
+    one position on the ring.  An empty table gives an empty result, and columns
+    that already have the new names are replaced.
     """
     ends, owners = ring(shards, virtual_nodes)
 
@@ -93,4 +94,5 @@ def assign_shards(documents: DataFrame, shards: int, virtual_nodes: int = VIRTUA
         })
 
     number = F.row_number().over(Window.partitionBy("_arc").orderBy("_position", "doc_id"))
-    return rows.withColumn("_place", placed("_arc", number)).select(*documents.columns, "_place.*")
+    others = [c for c in documents.columns if c not in ("shard", "slot", "home_shard")]
+    return rows.withColumn("_place", placed("_arc", number)).select(*others, "_place.*")

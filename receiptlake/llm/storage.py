@@ -1,10 +1,13 @@
-"""Lineage cuts in the storage that driver and executors share."""
+"""What driver and executors share: lineage cuts in common storage, and this package's code."""
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from receiptlake.session import storage_root
 
@@ -31,3 +34,16 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{storage_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once per application, so that it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(__file__).parents[1]
+        archive = Path(tempfile.mkdtemp(prefix="package-")) / package.name
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+        _shipped.add(context.applicationId)

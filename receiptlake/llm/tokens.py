@@ -134,6 +134,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> Data
     For tokenizers that keep white space.  Counts are those of the whole text
     without added begin or end tokens; strings of special tokens within a text
     count as the tokenizer reads them.  A null text counts as empty.
+    Columns that already have the new names are replaced.
     """
 
     @F.pandas_udf("long")
