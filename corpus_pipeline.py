@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlake.llm import decontaminate, jobs, packing, simhash, substrings
-from receiptlake.llm.storage import stored
+from receiptlake.llm.storage import ship_package, stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
-    return jobs.judge_quality(docs, docs.select("doc_id", "text"), labels).where("predicted = 1").select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # new columns cannot meet those of docs
+    return jobs.judge_quality(rows, docs.select("doc_id", "text"), labels).where("predicted = 1").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -44,13 +45,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: s
     words stay, joined by one space, and ``n_chars`` follows.
     """
     found = substrings.find_repeats(docs.select("doc_id", "text")).where("n_removed > 0").select("doc_id", "removed")
-    joined = docs.join(stored(found), "doc_id", "left")
-    cut = F.col("removed").isNotNull()
-    text = F.when(cut, substrings.kept_text(F.col("text").cast("binary"), F.coalesce("removed", F.array().cast(substrings.SPANS)))).otherwise(F.col("text"))
-    changed = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(stored(found), "doc_id", "left")
+    text = F.when(
+        F.col("removed").isNotNull(),
+        substrings.kept_text(F.col("row.text").cast("binary"), F.coalesce("removed", F.array().cast(substrings.SPANS))),
+    )
+    new = {"text": F.coalesce("cut", "row.text"), "n_chars": F.coalesce(F.length("cut").cast("long"), "row.n_chars")}
+    return rows.withColumn("cut", text).select([new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -75,6 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``source_dir``."""
+    ship_package(spark)
     docs = spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, source_dir))
