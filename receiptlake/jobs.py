@@ -30,7 +30,7 @@ from receiptlake.sources.store import TableStore, bucket_count, fingerprint
 from receiptlake.streaming import ingest as S
 
 # Bumped whenever the normalisation rules change, so earlier loads are not reused.
-LOAD_RULES_VERSION = "5"
+LOAD_RULES_VERSION = "6"
 
 
 def _export_paths(source_dir: str) -> list[str]:

@@ -57,11 +57,6 @@ def item_brands(
     return salted.join(spread, ["barcode", "_salt"]).drop("_salt")
 
 
-def line_amount():
-    """Spend of an item line, price times quantity, summed exactly as a decimal."""
-    return F.col("final_price").cast("decimal(38,10)") * F.col("quantity_purchased")
-
-
 def receipt_item_brand_lines(receipts: DataFrame, items: DataFrame, brands: DataFrame) -> DataFrame:
     """Line-level fact rows: each item beside its receipt and every brand row with its barcode."""
     joined = item_brands(

@@ -109,11 +109,13 @@ def assemble(first: dict[str, DataFrame], line_rejects: DataFrame, dropped: Data
         c: first[c].where(~F.col("_quarantine")).select(*schemas.TABLES[c].fieldNames())
         for c in schemas.COLLECTIONS
     }
-    kept_receipts = first["receipts"].where(~F.col("_quarantine"))
-    items = N.explode_items(kept_receipts, extra=["export_file", "line_no"]).withColumn(
-        "_quarantine", C.violation_flag("items")
+    receipts = first["receipts"].withColumn("_receipt_quarantine", F.col("_quarantine"))
+    items = N.explode_items(receipts, extra=["export_file", "line_no", "_receipt_quarantine"]).withColumn(
+        "_quarantine", C.violation_flag("items") | F.col("_receipt_quarantine")
     )
     tables["items"] = items.where(~F.col("_quarantine")).select(*schemas.ITEMS.fieldNames())
+    # Items of a quarantined receipt go with it.
+    with_receipt = F.when(F.col("_receipt_quarantine"), F.lit("receipt is quarantined"))
     item_rejects = items.where(F.col("_quarantine")).select(
         F.lit("items").alias("collection"),
         "line_id",
@@ -121,7 +123,7 @@ def assemble(first: dict[str, DataFrame], line_rejects: DataFrame, dropped: Data
         "line_no",
         "position",
         F.lit("constraint").alias("reason"),
-        C.violation_detail("items").alias("detail"),
+        F.concat_ws("; ", F.nullif(C.violation_detail("items"), F.lit("")), with_receipt).alias("detail"),
         F.to_json(F.struct(*[c for c in schemas.ITEMS.fieldNames()])).alias("body"),
     )
     rejects = line_rejects
@@ -220,34 +222,35 @@ def full_refresh_load(
     if on_violation not in ("quarantine", "fail"):
         raise ValueError("on_violation must be 'quarantine' or 'fail'")
     run_id = new_run_id()
+    spark = store.spark
     prepared = prepare_load(exports, store=store, run_id=run_id)
     try:
+        checks = store.table_path(run_id, "checks")
+        write_table(prepared.checks.coalesce(1), checks)
         if on_violation == "fail":
-            _fail_on_violations(prepared)
+            _fail_on_violations(prepared, spark.read.schema(prepared.checks.schema).parquet(checks))
         counts = write_outputs(store, run_id, prepared, buckets)
-        write_table(prepared.checks.coalesce(1), store.table_path(run_id, "checks"))
-        reconciliation = _reconcile(store.spark, prepared.lines, prepared.first, counts)
+        reconciliation = _reconcile(spark, prepared.lines, prepared.first, counts)
         write_table(reconciliation.coalesce(1), store.table_path(run_id, "reconciliation"))
         store.commit(run_id, source_fingerprint, counts)
-        remove_own_folder(store.spark, store.table_path(run_id, STAGING))
+        remove_own_folder(spark, store.table_path(run_id, STAGING))
+    except LoadFailed:
+        for name in ("checks", STAGING, *(f"lines_{c}" for c in schemas.COLLECTIONS)):
+            remove_own_folder(spark, store.table_path(run_id, name))
+        raise
     finally:
         prepared.release()
-    spark = store.spark
     rows = [(t, counts[t]) for t in schemas.TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
-def _fail_on_violations(prepared: PreparedLoad) -> None:
-    """Raise before any write if a row would be quarantined or a line is malformed."""
-    found = (
-        prepared.rejects.where(F.col("reason").isin("malformed", "constraint"))
-        .groupBy("collection", "reason")
-        .count()
-        .collect()
-    )
+def _fail_on_violations(prepared: PreparedLoad, checks: DataFrame) -> None:
+    """Raise before any table is written if a key or length rule is broken, duplicate keys included, or a line is malformed."""
+    found = [f"{r['table_name']}.{r['column_name']} {r['rule']}={r['violations']}" for r in checks.collect()]
+    malformed = prepared.rejects.where(F.col("reason") == "malformed").groupBy("collection").count().collect()
+    found += [f"{r['collection']} malformed={r['count']}" for r in malformed]
     if found:
-        described = ", ".join(f"{r['collection']} {r['reason']}={r['count']}" for r in found)
-        raise LoadFailed(f"load stopped before writing: {described}")
+        raise LoadFailed(f"load stopped before writing: {', '.join(sorted(found))}")
 
 
 def check_constraints(exports: ExportLines) -> DataFrame:

@@ -4,8 +4,8 @@ All brand reports share one shape: items joined to brands on barcode
 (broadcast behind a size check), then to receipts on receipt_id, then
 grouped by the exact brand name.  Distinct receipt counts are planned by
 Spark as a two-level aggregate (first on (name, receipt_id), then on name),
-so a hot brand or barcode is combined on the map side.  Money is summed as
-``decimal(38,10)`` so totals do not depend on partitioning or task order.
+so a hot brand or barcode is combined on the map side.  Money is summed
+exactly (``functions.amounts``), so totals do not depend on task order.
 
 Reports that reach users aggregate to (user_id, name) before the user join,
 so a member with a large share of all receipts becomes a handful of rows
@@ -20,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from receiptlake.functions.amounts import amount_total, as_double, combined_total
 from receiptlake.functions.values import month_label, rtrim_blank, status_key
-from receiptlake.operators.brand_lines import item_brands, line_amount, receipt_item_brand_lines
+from receiptlake.operators.brand_lines import item_brands, receipt_item_brand_lines
 
 DEFAULT_STATUSES = ("ACCEPTED", "REJECTED")
 APPROX_RSD = 0.008
@@ -42,10 +43,6 @@ def top_k(df: DataFrame, metric: str, k: int, name: str = "name") -> DataFrame:
     return df.orderBy(F.desc(metric), F.asc_nulls_last(name)).limit(k)
 
 
-def _money(total: Column) -> Column:
-    return total.cast("double")
-
-
 # ---------------------------------------------------------------- brand receipt counts
 
 
@@ -116,12 +113,12 @@ def brand_monthly_spend(t: LoadedTables) -> DataFrame:
     """Spend (price × quantity) and units per brand name and purchase month."""
     lines = item_brands(t.items, t.brands, ("receipt_id", "final_price", "quantity_purchased"))
     per_receipt = lines.groupBy("receipt_id", "name").agg(
-        F.sum(line_amount()).alias("spend"), F.sum("quantity_purchased").alias("units")
+        amount_total("final_price", "quantity_purchased").alias("spend"), F.sum("quantity_purchased").alias("units")
     )
     dated = per_receipt.join(t.receipts.select("receipt_id", "purchase_date"), "receipt_id")
     return dated.groupBy(
         F.col("name").alias("brand_name"), month_label(F.col("purchase_date")).alias("month")
-    ).agg(_money(F.sum("spend")).alias("total_spend"), F.sum("units").cast("long").alias("units"))
+    ).agg(as_double(combined_total("spend")).alias("total_spend"), F.sum("units").cast("long").alias("units"))
 
 
 def _user_brand_totals(t: LoadedTables, users: DataFrame) -> DataFrame:
@@ -132,16 +129,16 @@ def _user_brand_totals(t: LoadedTables, users: DataFrame) -> DataFrame:
     The count is exact because a loaded receipt_id names one receipt row.
     """
     lines = item_brands(t.items, t.brands, ("receipt_id", "final_price", "quantity_purchased"))
-    per_receipt = lines.groupBy("receipt_id", "name").agg(F.sum(line_amount()).alias("spend"))
+    per_receipt = lines.groupBy("receipt_id", "name").agg(amount_total("final_price", "quantity_purchased").alias("spend"))
     owned = per_receipt.join(
         t.receipts.where(F.col("user_id").isNotNull()).select("receipt_id", "user_id"), "receipt_id"
     )
     per_user = owned.groupBy("user_id", "name").agg(
-        F.sum("spend").alias("spend"), F.count(F.lit(1)).alias("receipts")
+        combined_total("spend").alias("spend"), F.count(F.lit(1)).alias("receipts")
     )
     known = per_user.join(users.where(F.col("user_id").isNotNull()).select("user_id"), "user_id", "left_semi")
     return known.groupBy("name").agg(
-        _money(F.sum("spend")).alias("total_spend"), F.sum("receipts").cast("long").alias("txn_count")
+        as_double(combined_total("spend")).alias("total_spend"), F.sum("receipts").cast("long").alias("txn_count")
     )
 
 
@@ -279,7 +276,7 @@ def avg_spend_by_status(t: LoadedTables, statuses=DEFAULT_STATUSES) -> DataFrame
     return (
         _status_receipts(t, statuses)
         .groupBy("status_key")
-        .agg((_money(F.sum(F.col("total_spent").cast("decimal(38,10)"))) / F.count(F.lit(1))).alias("avg_spend"))
+        .agg((as_double(amount_total("total_spent")) / F.count(F.lit(1))).alias("avg_spend"))
         .select(F.col("status_key").alias("status"), "avg_spend")
     )
 
@@ -306,8 +303,8 @@ def status_summary(t: LoadedTables) -> DataFrame:
     )
     return rows.groupBy("status_key").agg(
         F.count(F.lit(1)).alias("receipt_count"),
-        _money(F.sum(F.col("total_spent").cast("decimal(38,10)"))).alias("total_spend"),
-        (_money(F.sum(F.col("total_spent").cast("decimal(38,10)"))) / F.count(F.lit(1))).alias("avg_spend"),
+        as_double(amount_total("total_spent")).alias("total_spend"),
+        (as_double(amount_total("total_spent")) / F.count(F.lit(1))).alias("avg_spend"),
         F.coalesce(F.sum("item_units"), F.lit(0)).cast("long").alias("total_items"),
     )
 
@@ -326,7 +323,7 @@ def user_receipt_summary(t: LoadedTables) -> DataFrame:
     ).join(_item_units(t).select("receipt_id", "item_units"), "receipt_id", "left")
     per_user = per_receipt.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("receipt_count"),
-        F.sum(F.col("total_spent").cast("decimal(38,10)")).alias("spent"),
+        amount_total("total_spent").alias("spent"),
         F.sum("item_units").alias("units"),
         F.min("scanned_date").alias("first_scanned"),
         F.max("scanned_date").alias("last_scanned"),
@@ -334,7 +331,7 @@ def user_receipt_summary(t: LoadedTables) -> DataFrame:
     return t.users.select("user_id").join(per_user, "user_id", "left").select(
         "user_id",
         F.coalesce("receipt_count", F.lit(0)).cast("long").alias("receipt_count"),
-        F.coalesce(_money(F.col("spent")), F.lit(0.0)).alias("total_spent"),
+        F.coalesce(as_double(F.col("spent")), F.lit(0.0)).alias("total_spent"),
         F.coalesce("units", F.lit(0)).cast("long").alias("item_units"),
         "first_scanned",
         "last_scanned",
@@ -493,11 +490,11 @@ def brand_category_monthly_spend(t: LoadedTables) -> DataFrame:
     """
     lines = item_brands(t.items, t.brands, ("receipt_id", "final_price", "quantity_purchased"), ("category",))
     per_receipt = lines.groupBy("receipt_id", "category").agg(
-        F.sum(line_amount()).alias("spend"), F.sum("quantity_purchased").alias("units")
+        amount_total("final_price", "quantity_purchased").alias("spend"), F.sum("quantity_purchased").alias("units")
     )
     dated = per_receipt.join(t.receipts.select("receipt_id", "purchase_date"), "receipt_id")
     return dated.groupBy("category", month_label(F.col("purchase_date")).alias("month")).agg(
-        _money(F.sum("spend")).alias("total_spend"),
+        as_double(combined_total("spend")).alias("total_spend"),
         F.sum("units").cast("long").alias("units"),
         F.count(F.lit(1)).alias("receipt_count"),
     )
@@ -519,7 +516,10 @@ def points_award_latency(t: LoadedTables) -> DataFrame:
 
 
 def member_signup_cohorts(t: LoadedTables) -> DataFrame:
-    """Members per sign-up month and how many of them scanned a receipt in each month.
+    """Members per sign-up month and how many of them scanned a receipt in it and each later month.
+
+    A cohort that never scanned has one row without an active month.  Receipts dated
+    before the member's sign-up month do not count.
 
     Receipts are first reduced to distinct (member, scan month) pairs on the
     map side, so a very active member is a few rows before the member join.
@@ -533,9 +533,9 @@ def member_signup_cohorts(t: LoadedTables) -> DataFrame:
         "user_id", month_label(F.col("created_date")).alias("signup_month")
     )
     cohorts = members.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    activity = active.join(members, "user_id").groupBy("signup_month", "active_month").agg(
+    activity = active.join(members, "user_id").where("active_month >= signup_month").groupBy("signup_month", "active_month").agg(
         F.count(F.lit(1)).alias("active_members")
     )
-    return activity.join(cohorts, "signup_month").select(
-        "signup_month", "active_month", "cohort_size", "active_members"
+    return cohorts.join(activity, "signup_month", "left").select(
+        "signup_month", "active_month", "cohort_size", F.coalesce("active_members", F.lit(0)).cast("long").alias("active_members")
     )

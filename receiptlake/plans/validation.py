@@ -45,7 +45,7 @@ def validate_queries(spark: SparkSession, queries: dict[str, Callable[[], DataFr
             n = build().count()
             rows.append((name, "rows" if n else "empty", int(n), None))
         except Exception as exc:
-            rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, "query string, status string, row_count long, error string").select(
         "query", "status", "row_count", F.col("error")
     )

@@ -1,9 +1,9 @@
 """Copy the loaded tables into a relational database over JDBC.
 
 Each table is written with Spark's JDBC sink in ``overwrite`` mode, which
-drops and recreates the table with the declared column types (strings as
-VARCHAR of the checked length, unbounded text as the database's large text
-type), then inserts from every partition in parallel batches.  After the
+drops and recreates the table (strings with a checked length as VARCHAR, all
+else as the database's dialect has it), then inserts from every partition of
+the table in parallel batches.  After the
 write the table is counted back through JDBC, so the returned count is what
 the database holds.
 """
@@ -11,35 +11,16 @@ the database holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from receiptlake import schemas
 
-# Database column types for the Spark types of the loaded tables.
-SQL_TYPES = {
-    T.DateType(): "DATE",
-    T.DoubleType(): "DOUBLE PRECISION",
-    T.IntegerType(): "INTEGER",
-    T.BooleanType(): "BOOLEAN",
-}
-UNBOUNDED_TEXT = "VARCHAR(32000)"
+def column_types(table: str) -> str:
+    """The ``createTableColumnTypes`` option for one table: its strings of limited length.
 
-
-def column_types(table: str, unbounded_text: str = UNBOUNDED_TEXT, boolean_type: str = "BOOLEAN") -> str:
-    """The ``createTableColumnTypes`` option for one table."""
+    The database's dialect chooses the types of all other columns, text without a limit included.
+    """
     limits = schemas.MAX_LENGTHS[table]
-    parts = []
-    for field in schemas.TABLES[table].fields:
-        if isinstance(field.dataType, T.StringType):
-            sql = f"VARCHAR({limits[field.name]})" if field.name in limits else unbounded_text
-            if field.name == schemas.KEYS[table] and field.name not in limits:
-                sql = "VARCHAR(120)"
-        elif isinstance(field.dataType, T.BooleanType):
-            sql = boolean_type
-        else:
-            sql = SQL_TYPES[field.dataType]
-        parts.append(f"{field.name} {sql}")
-    return ", ".join(parts)
+    return ", ".join(f"{f} VARCHAR({limits[f]})" for f in schemas.TABLES[table].fieldNames() if f in limits)
 
 
 def export_tables(
@@ -47,10 +28,7 @@ def export_tables(
     tables: dict[str, DataFrame],
     url: str,
     properties: dict[str, str] | None = None,
-    partitions: int = 8,
     batch_size: int = 10_000,
-    unbounded_text: str = UNBOUNDED_TEXT,
-    boolean_type: str = "BOOLEAN",
 ) -> DataFrame:
     """Replace each database table with its source table; returns (table_name, rows_written)."""
     props = dict(properties or {})
@@ -58,14 +36,12 @@ def export_tables(
     for name, df in tables.items():
         (
             df.select(*schemas.TABLES[name].fieldNames())
-            .repartition(partitions)
             .write.format("jdbc")
             .mode("overwrite")
             .option("url", url)
             .option("dbtable", name)
-            .option("createTableColumnTypes", column_types(name, unbounded_text, boolean_type))
+            .option("createTableColumnTypes", column_types(name))
             .option("batchsize", str(batch_size))
-            .option("numPartitions", str(partitions))
             .options(**props)
             .save()
         )

@@ -6,8 +6,11 @@ active AS (
     SELECT DISTINCT user_id, strftime(scanned_date, '%Y-%m') AS active_month
     FROM receipts WHERE user_id IS NOT NULL AND scanned_date IS NOT NULL
 )
-SELECT m.signup_month, a.active_month,
-       (SELECT count(*) FROM members c WHERE c.signup_month = m.signup_month) AS cohort_size,
-       count(*) AS active_members
-FROM active a JOIN members m ON a.user_id = m.user_id
-GROUP BY m.signup_month, a.active_month
+SELECT c.signup_month, a.active_month, c.cohort_size, coalesce(a.active_members, 0) AS active_members
+FROM (SELECT signup_month, count(*) AS cohort_size FROM members GROUP BY signup_month) c
+LEFT JOIN (
+    SELECT m.signup_month, a.active_month, count(*) AS active_members
+    FROM active a JOIN members m ON a.user_id = m.user_id
+    WHERE a.active_month >= m.signup_month
+    GROUP BY m.signup_month, a.active_month
+) a ON a.signup_month = c.signup_month

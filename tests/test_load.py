@@ -123,14 +123,13 @@ def test_brand_join_is_broadcast_after_size_check(spark, data_dir):
 def test_jdbc_column_types_follow_declared_limits():
     from receiptlake.sources.jdbc import column_types
 
-    users = column_types("users")
-    assert users.startswith("user_id VARCHAR(50), state VARCHAR(10)")
-    assert "active BOOLEAN" in users and "created_date DATE" in users
-    receipts = column_types("receipts", unbounded_text="TEXT")
-    assert "bonus_reason TEXT" in receipts and "total_spent DOUBLE PRECISION" in receipts
-    assert "item_count INTEGER" in receipts
-    items = column_types("items", boolean_type="BIT")
-    assert "description VARCHAR(32000)" in items and "item_id VARCHAR(120)" in items
+    from pyspark.sql.types import StructType
+
+    assert column_types("users").startswith("user_id VARCHAR(50), state VARCHAR(10)")
+    for table, schema in schemas.TABLES.items():
+        # Spark parses this text itself and accepts only types it knows.
+        parsed = StructType.fromDDL(column_types(table)).fieldNames() if column_types(table) else []
+        assert set(parsed) == set(schemas.MAX_LENGTHS[table]) & set(schema.fieldNames())
 
 
 def test_load_outputs_equal_direct_computation(spark, data_dir):
@@ -169,3 +168,31 @@ def test_empty_exports_give_empty_typed_tables(spark, scratch_dir):
         df = store.read(run, table)
         assert df.count() == 0
         assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_items_of_quarantined_receipts_are_rejected_with_them(spark, scratch_dir):
+    # Made-up receipts: a status longer than its limit, and a good one.
+    long_status = "X" * 400
+    receipts = [
+        '{"_id":{"$oid":"q1"},"rewardsReceiptStatus":"%s","userId":"%s","rewardsReceiptItemList":[{"barcode":"1"},{"barcode":"2"}]}' % (long_status, long_status),
+        RECEIPTS[0],
+    ]
+    source = write_exports(spark, f"{scratch_dir}/in", USERS[:1], BRANDS[:1], receipts)
+    store = TableStore(spark, f"{scratch_dir}/store")
+    L.full_refresh_load(read_exports(spark, source), store)
+    run = store.latest()
+    quarantined = {r.table_name: r.quarantined for r in store.read(run, "reconciliation").collect()}
+    rejected = store.read(run, "rejects").where("reason = 'constraint'").groupBy("collection").count()
+    assert {r["collection"]: r["count"] for r in rejected.collect()} == {"receipts": 1, "items": 2}
+    assert quarantined["receipts"] == 1 and quarantined["items"] == 2
+
+
+def test_fail_mode_stops_at_repeated_receipt_ids_and_leaves_no_tables(spark, scratch_dir):
+    import os
+
+    source = write_exports(spark, f"{scratch_dir}/in", USERS[:1], BRANDS[:1], [RECEIPTS[0], RECEIPTS[0]])
+    store = TableStore(spark, f"{scratch_dir}/store")
+    with pytest.raises(L.LoadFailed, match="duplicate_key"):
+        L.full_refresh_load(read_exports(spark, source), store, on_violation="fail")
+    assert store.latest() is None
+    assert not [f for _, _, files in os.walk(f"{scratch_dir}/store") for f in files]

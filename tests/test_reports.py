@@ -207,3 +207,31 @@ def test_month_over_month_brute_force(small):
     latest = months[-1].strftime("%Y-%m")
     mom = rows(R.brand_rank_month_over_month(t))
     assert mom == [e[1:] for e in expected if e[0] == latest]
+
+
+def test_amounts_of_any_size_count(spark, tmp_path):
+    """Very large and very small prices, against sums worked out by hand."""
+    def receipt(k, *prices, total):
+        items = ",".join('{"barcode":"%s","finalPrice":%s,"quantityPurchased":2}' % p for p in prices)
+        return '{"_id":{"$oid":"r%d"},"userId":"u1","rewardsReceiptStatus":"ACCEPTED","totalSpent":%s,"rewardsReceiptItemList":[%s]}' % (k, total, items)
+
+    source = write_exports(
+        spark, str(tmp_path), USERS, BRANDS,
+        [receipt(1, ("222", "1e30"), ("111", "0.0000004"), total="1e30"), receipt(2, ("222", "0.1"), ("111", "0.2"), total="3.5")],
+    )
+    t = jobs.loaded_tables(spark, source)
+    spend = {r.name: r.total_spend for r in R.brand_totals_known_users(t).collect()}
+    assert spend == {"Alpha": 0.4000008, "Beta": 2e30, "Gamma": 2e30}
+    assert {r.brand_name: r.total_spend for r in R.brand_monthly_spend(t).collect()} == spend
+    assert rows(R.top_brand_by_spend(t)) == [("Beta", 2e30)]
+    assert rows(R.avg_spend_by_status(t)) == [("ACCEPTED", 5e29)]
+    assert [r.total_spend for r in R.status_summary(t).collect()] == [1e30]
+    assert {r.user_id: r.total_spent for r in R.user_receipt_summary(t).collect()}["u1"] == 1e30
+
+
+def test_cohorts_keep_members_who_never_scanned(spark):
+    day = dt.date
+    users = spark.createDataFrame([("a", day(2024, 7, 3)), ("b", day(2024, 7, 9)), ("c", day(2024, 8, 1))], "user_id string, created_date date")
+    receipts = spark.createDataFrame([("a", day(2024, 1, 5)), ("a", day(2024, 7, 5)), ("b", day(2024, 9, 5))], "user_id string, scanned_date date")
+    found = R.member_signup_cohorts(R.LoadedTables(users=users, brands=None, receipts=receipts, items=None))
+    assert sorted(rows(found), key=str) == [("2024-07", "2024-07", 2, 1), ("2024-07", "2024-09", 2, 1), ("2024-08", None, 1, 0)]
