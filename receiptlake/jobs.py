@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from receiptlake import schemas
 from receiptlake.operators import normalize as N
 from receiptlake.operators import profiling as P
+from receiptlake.plans import histories as H
 from receiptlake.plans import incremental as I
 from receiptlake.plans import load as L
 from receiptlake.plans import reports as R
@@ -30,7 +31,7 @@ from receiptlake.sources.store import TableStore, bucket_count, fingerprint
 from receiptlake.streaming import ingest as S
 
 # Bumped whenever the normalisation rules change, so earlier loads are not reused.
-LOAD_RULES_VERSION = "6"
+LOAD_RULES_VERSION = "7"
 
 
 def _export_paths(source_dir: str) -> list[str]:
@@ -180,6 +181,16 @@ def duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.duplicate_ids_of({c: _survivors(spark, source_dir, c) for c in schemas.COLLECTIONS})
 
 
+def receipt_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long receipts wait for a final status, per month, waiting status and final status."""
+    return H.receipt_status_transitions(_survivors(spark, source_dir, "receipts"))
+
+
+def member_profile_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members whose re-exported lines disagree on state or role, with first and latest values."""
+    return H.member_profile_changes(_survivors(spark, source_dir, "users"))
+
+
 def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per export file: line counts from the landing tables, reject counts from the load."""
     return P.file_audit(_exports(spark, source_dir), _from_load(spark, source_dir, "rejects"))
@@ -357,10 +368,16 @@ def streaming_monthly_brand_receipts(spark: SparkSession, source_dir: str) -> Da
 def incremental_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the export files not loaded before into the incremental tables; row counts after the run."""
     prepare(spark)
-    store = TableStore(spark, f"{store_for(spark, source_dir).root}/incremental")
+    store = TableStore(spark, f"{store_for(spark, source_dir).root}/incremental/v{LOAD_RULES_VERSION}")
     return I.incremental_load(read_exports(spark, source_dir), store, buckets=_buckets(spark, source_dir))
 
 
 def upsert_receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current row per receipt id, the latest modification winning, with its version count."""
-    return I.latest_receipts(I.merge_versions(I.versioned(_survivors(spark, source_dir, "receipts"))))
+    """One current row per receipt id, the latest modification winning, with its version count.
+
+    Merges the versions of new export files into the stored current receipts
+    and replaces the items of receipts that changed.
+    """
+    lines = parsed_lines(spark, source_dir, "receipts")
+    store = TableStore(spark, f"{store_for(spark, source_dir).root}/current/v{LOAD_RULES_VERSION}")
+    return I.merged_receipts(store, I.merge_receipts(lines, store, _buckets(spark, source_dir)))

@@ -41,12 +41,13 @@ def violation_detail(table: str) -> Column:
     return F.concat_ws("; ", *parts)
 
 
-def check_table(df: DataFrame, table: str) -> DataFrame:
+def check_table(df: DataFrame, table: str, suspects: DataFrame | None = None) -> DataFrame:
     """Violations of one table: (table_name, column_name, rule, violations), non-zero only.
 
     Per-row rules are counted in one pass.  Duplicate keys are counted from a
     per-key aggregate, which combines on the map side, so a key repeated on
     a large share of the rows costs one row per task before the shuffle.
+    ``suspects`` are the rows whose key can repeat at all, where fewer than all.
     """
     key = schemas.KEYS[table]
     rules = row_violations(table)
@@ -64,7 +65,7 @@ def check_table(df: DataFrame, table: str) -> DataFrame:
         ).alias("v")
     ).select("v.*")
     dupes = (
-        df.where(F.col(key).isNotNull())
+        (df if suspects is None else suspects).where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
@@ -78,9 +79,9 @@ def check_table(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def check_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def check_tables(tables: dict[str, DataFrame], suspects: dict[str, DataFrame] | None = None) -> DataFrame:
     """Violations of every table in ``tables`` (name → DataFrame)."""
-    parts = [check_table(df, name) for name, df in tables.items()]
+    parts = [check_table(df, name, (suspects or {}).get(name)) for name, df in tables.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -346,12 +346,17 @@ def line_schema(spark, collection: str):
 
 def stored_survivors(lines: DataFrame) -> DataFrame:
     """Surviving lines of a stored parsed-lines table (a plain filter the reader can push down)."""
-    return lines.where((F.col("parse_status") == "ok") & (F.col("invalid_detail") == ""))
+    return surviving(lines, stored=True)
 
 
-def surviving(lines: DataFrame) -> DataFrame:
-    """Lines that parse as one object and break no rule."""
-    return keep_rows(lines, (F.col("parse_status") == "ok") & (F.col("invalid_detail") == ""))
+def surviving(lines: DataFrame, stored: bool = False) -> DataFrame:
+    """Lines that parse as one object and break no rule.
+
+    ``stored`` lines were parsed and written before: a plain filter reads only
+    the columns asked for.
+    """
+    survives = (F.col("parse_status") == "ok") & (F.col("invalid_detail") == "")
+    return lines.where(survives) if stored else keep_rows(lines, survives)
 
 
 def first_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -419,7 +424,7 @@ def normalize_items(exports: ExportLines) -> DataFrame:
     )
 
 
-def _rejects_of(lines: DataFrame) -> DataFrame:
+def _rejects_of(lines: DataFrame, stored: bool = False) -> DataFrame:
     malformed = F.col("parse_status") != "ok"
     detail = (
         F.when(F.col("parse_status") == "blank", F.lit("blank line"))
@@ -427,7 +432,8 @@ def _rejects_of(lines: DataFrame) -> DataFrame:
         .when(malformed, F.lit("not valid JSON"))
         .otherwise(F.col("invalid_detail"))
     )
-    return keep_rows(lines, malformed | (F.col("invalid_detail") != "")).select(
+    rejected = malformed | (F.col("invalid_detail") != "")
+    return (lines.where(rejected) if stored else keep_rows(lines, rejected)).select(
         "collection",
         "line_id",
         "export_file",

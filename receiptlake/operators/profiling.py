@@ -18,56 +18,41 @@ from receiptlake.operators import normalize as N
 from receiptlake.sources.exports import ExportLines, classify_lines
 
 
-def _ok_docs(exports: ExportLines, collection: str) -> DataFrame:
-    lines = classify_lines(exports.of(collection), collection)
-    return lines.where(F.col("parse_status") == "ok").select("collection", "doc")
-
-
-def _item_docs(exports: ExportLines) -> DataFrame:
-    """Every object element of every parsed receipt's item list, as ``doc``."""
-    docs = _ok_docs(exports, "receipts")
-    arr = F.try_variant_get(F.col("doc"), '$["rewardsReceiptItemList"]', "array<variant>")
-    return (
-        docs.select(F.explode(arr).alias("doc"))
-        .where(J.json_type(F.col("doc")) == "object")
-        .select(F.lit("items").alias("collection"), "doc")
-    )
-
+def _objects(exports: ExportLines, collection: str) -> DataFrame:
+    """Every document of a collection as (collection, doc), parsed once.
 
-def _docs_of(exports: ExportLines, collection: str) -> DataFrame:
-    return _item_docs(exports) if collection == "items" else _ok_docs(exports, collection)
+    Receipts bring the objects of their item lists along, as collection "items".
+    """
+    lines = classify_lines(exports.of(collection), collection).select("collection", "parse_status", "doc")
+    docs = N.keep_rows(lines, F.col("parse_status") == "ok").select("collection", "doc")
+    if collection != "receipts":
+        return docs
+    elements = F.try_variant_get(F.col("doc"), '$["rewardsReceiptItemList"]', "array<variant>")
+    items = F.transform(F.filter(elements, J.is_object), lambda e: F.struct(F.lit("items").alias("collection"), e.alias("doc")))
+    return docs.select(F.inline(F.concat(F.array(F.struct("collection", "doc")), F.coalesce(items, F.array()))))
 
 
 def profile_missing(exports: ExportLines) -> DataFrame:
     """Per raw field the loaders read: objects examined, absent and explicit-null counts."""
     parts = []
-    for collection, fields in schemas.RAW_FIELDS.items():
-        docs = _docs_of(exports, collection)
-        aggs = [F.count(F.lit(1)).alias("object_count")]
-        for i, field in enumerate(fields):
-            value = J.member(F.col("doc"), field)
-            aggs.append(F.count_if(value.isNull()).alias(f"a{i}"))
-            aggs.append(F.count_if(J.is_json_null(value)).alias(f"n{i}"))
-        totals = docs.agg(*aggs)
-        rows = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(field).alias("field"),
-                        F.col(f"a{i}").alias("absent_count"),
-                        F.col(f"n{i}").alias("null_count"),
-                    )
-                    for i, field in enumerate(fields)
-                ]
+    for source in schemas.COLLECTIONS:
+        fields = [(c, f) for c in ((source, "items") if source == "receipts" else (source,)) for f in schemas.RAW_FIELDS[c]]
+        aggs = []
+        for i, (collection, field) in enumerate(fields):
+            here, value = F.col("collection") == collection, J.member(F.col("doc"), field)
+            aggs += [
+                F.count_if(here).alias(f"o{i}"),
+                F.count_if(here & value.isNull()).alias(f"a{i}"),
+                F.count_if(here & J.is_json_null(value)).alias(f"n{i}"),
+            ]
+        rows = [
+            F.struct(
+                F.lit(collection).alias("collection"), F.lit(field).alias("field"), F.col(f"o{i}").alias("object_count"),
+                F.col(f"a{i}").alias("absent_count"), F.col(f"n{i}").alias("null_count"),
             )
-        )
-        parts.append(
-            totals.select(F.lit(collection).alias("collection"), "object_count", rows.alias("r")).select(
-                "collection", "r.field", F.col("object_count").cast("long").alias("object_count"),
-                F.col("r.absent_count").cast("long").alias("absent_count"),
-                F.col("r.null_count").cast("long").alias("null_count"),
-            )
-        )
+            for i, (collection, field) in enumerate(fields)
+        ]
+        parts.append(_objects(exports, source).agg(*aggs).select(F.inline(F.array(*rows))))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -77,8 +62,8 @@ def profile_missing(exports: ExportLines) -> DataFrame:
 def profile_types(exports: ExportLines) -> DataFrame:
     """JSON types seen per top-level key, with counts; more than one non-null type is inconsistent."""
     parts = []
-    for collection in (*schemas.COLLECTIONS, "items"):
-        docs = _docs_of(exports, collection)
+    for collection in schemas.COLLECTIONS:
+        docs = _objects(exports, collection)
         entries = docs.select(
             "collection", F.explode(F.try_variant_get(F.col("doc"), "$", "map<string,variant>"))
         )

@@ -1,15 +1,17 @@
 """Loads that take export files as they arrive, and version merges of receipts.
 
 Incremental load
-    Each run takes the whole export files not loaded before, parses them
-    once, and merges their first rows per key into the state kept from
-    earlier runs with the same "first in source order" rule, so the result
-    after the last run equals a full refresh of every file.  A run writes a
-    complete new version of the tables, the rejects and its state (first
-    rows per key, rejected lines, dropped items and the list of loaded
-    files) and commits it with one record, so a run stopped at any point
-    leaves the previous version and its file list in force and the next run
-    redoes exactly the unfinished files.
+    Each run finds the export files not loaded before from the file names
+    alone, parses only their lines, and adds the rows of keys not seen yet in a
+    run of its own; the tables are the rows of all runs since the last complete
+    one.  Files normally arrive in source order, so rows already loaded stay.
+    If a file arrives late, an earlier line may win its key: then the first
+    rows of old and new lines are merged by the same "first in source order"
+    rule and a complete new version is written, as it is after MAX_SEGMENTS
+    runs.  Either way the tables equal a full refresh of every file.  One
+    commit record makes a run visible, so a run stopped at any point leaves the
+    previous version in force and the next run redoes exactly the unfinished
+    files; with no new file nothing is written.
 
 Receipt versions
     Re-exported receipts are merged into one current row per receipt id:
@@ -23,6 +25,8 @@ Receipt versions
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,24 +34,47 @@ from receiptlake import schemas
 from receiptlake.operators import normalize as N
 from receiptlake.plans import load as L
 from receiptlake.sources.exports import ExportLines
-from receiptlake.sources.store import TableStore, new_run_id, write_table
+from receiptlake.sources.store import TableStore, new_run_id, remove_own_folder, write_table
 
 STATE = "_state"
-_LOADED_FILES = "collection string, export_file string"
+#: Runs that may add to one another before everything is written anew.
+MAX_SEGMENTS = 30
+_FILES = "collection string, export_file string"
 
 
 def _state_path(store: TableStore, run_id: str, name: str) -> str:
     return f"{store.table_path(run_id, STATE)}/{name}"
 
 
-def _new_lines(exports: ExportLines, collection: str, loaded: DataFrame | None, until_file: str | None) -> DataFrame:
-    lines = exports.of(collection)
+def _state(store: TableStore, runs: list[str], name: str, schema) -> DataFrame:
+    """State kept by ``runs``, read with a given schema (an empty state has no files)."""
+    return reduce(DataFrame.unionByName, [store.spark.read.schema(schema).parquet(_state_path(store, r, name)) for r in runs])
+
+
+def loaded_files(store: TableStore, run_id: str) -> DataFrame:
+    """The export files (collection, export_file) that the tables of ``run_id`` hold."""
+    return _state(store, store.segments(run_id), "loaded_files", _FILES)
+
+
+def _new_files(exports: ExportLines, loaded: DataFrame | None, until_file: str | None) -> DataFrame:
+    parts = [exports.of(c).select(F.lit(c).alias("collection"), "export_file").distinct() for c in schemas.COLLECTIONS]
+    files = reduce(DataFrame.unionByName, parts)
     if until_file is not None:
-        lines = lines.where(F.col("export_file") <= until_file)
-    if loaded is not None:
-        done = loaded.where(F.col("collection") == collection).select("export_file")
-        lines = lines.join(done, "export_file", "left_anti")
-    return lines
+        files = files.where(F.col("export_file") <= until_file)
+    return files if loaded is None else files.join(loaded, ["collection", "export_file"], "left_anti")
+
+
+def _of_files(exports: ExportLines, files: DataFrame) -> ExportLines:
+    """Only the lines of ``files``."""
+    return ExportLines(
+        **{c: exports.of(c).join(files.where(F.col("collection") == c).select("export_file"), "export_file", "left_semi") for c in schemas.COLLECTIONS}
+    )
+
+
+def _arrives_late(files: DataFrame, loaded: DataFrame) -> bool:
+    """Whether a new file comes before a loaded one of its collection in source order."""
+    newest = loaded.groupBy("collection").agg(F.max("export_file").alias("newest"))
+    return not files.join(newest, "collection").where(F.col("export_file") < F.col("newest")).isEmpty()
 
 
 def incremental_load(
@@ -59,58 +86,53 @@ def incremental_load(
     """
     spark = store.spark
     prev = store.latest()
+    loaded = loaded_files(store, prev) if prev else None
+    files = _new_files(exports, loaded, until_file)
+    if prev and files.isEmpty():
+        return _table_counts(spark, store.counts(prev))
 
-    def read(name: str, schema) -> DataFrame | None:
-        """Previous state, read with the schema of this run's frames (an empty state has no files)."""
-        if not prev:
-            return None
-        return spark.read.schema(schema).parquet(_state_path(store, prev, name))
+    run_id = new_run_id()
+    files = _kept(files, store, run_id, "new_files")
+    lines = L.write_lines(_of_files(exports, files), store, run_id)
+    first = {c: L._first_rows(lines[c], c, stored=True) for c in schemas.COLLECTIONS}
+    rejects, dropped = L.line_rejects(lines, stored=True), L._dropped(lines["receipts"], stored=True)
+
+    runs = store.segments(prev) if prev else []
+    if runs and (len(runs) >= MAX_SEGMENTS or _arrives_late(files, loaded)):
+        for c in schemas.COLLECTIONS:
+            merged = _state(store, runs, f"first_{c}", first[c].schema).unionByName(first[c])
+            first[c] = N.first_per_key(merged, schemas.KEYS[c], first[c].columns)
+        old_rejects = store.read(prev, "rejects").where(F.col("reason") != "constraint")
+        rejects = old_rejects.unionByName(rejects)
+        dropped = store.read(prev, "dropped_items").unionByName(dropped)
+        files = loaded.unionByName(files)
+        runs = []
+    elif runs:
+        for c in schemas.COLLECTIONS:
+            key = schemas.KEYS[c]
+            known = _state(store, runs, f"first_{c}", first[c].schema).select(F.col(key).alias("_known"))
+            first[c] = first[c].join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+
+    # State first: the tables are derived from it, read back from storage.
+    first = {c: _kept(first[c], store, run_id, f"first_{c}") for c in schemas.COLLECTIONS}
+    _kept(files, store, run_id, "loaded_files")
+    counts = L.write_outputs(store, run_id, L.assemble(first, rejects, dropped), buckets)
+    if runs:
+        before = store.counts(prev)
+        counts = {table: n + before[table] for table, n in counts.items()}
+    store.commit(run_id, "incremental", counts, adds_to=runs)
+    for c in schemas.COLLECTIONS:
+        remove_own_folder(spark, store.table_path(run_id, f"lines_{c}"))
+    return _table_counts(spark, counts)
 
-    loaded = read("loaded_files", _LOADED_FILES)
 
-    batch_lines = {
-        c: N._LINE_OF[c](_new_lines(exports, c, loaded, until_file)).drop("doc") for c in schemas.COLLECTIONS
-    }
-    first = {}
-    for c in schemas.COLLECTIONS:
-        batch_first = L._first_rows(batch_lines[c], c)
-        if prev:
-            merged = read(f"first_{c}", batch_first.schema).unionByName(batch_first)
-            batch_first = N.first_per_key(merged, schemas.KEYS[c], batch_first.columns)
-        first[c] = batch_first
-    line_rejects = L._line_rejects(batch_lines["users"])
-    for c in ("brands", "receipts"):
-        line_rejects = line_rejects.unionByName(L._line_rejects(batch_lines[c]))
-    dropped = L._dropped(batch_lines["receipts"])
-    files = None
-    for c in schemas.COLLECTIONS:
-        part = batch_lines[c].select(F.lit(c).alias("collection"), F.col("export_file").cast("string")).distinct()
-        files = part if files is None else files.unionByName(part)
-    if prev:
-        line_rejects = read("line_rejects", line_rejects.schema).unionByName(line_rejects)
-        dropped = read("dropped", dropped.schema).unionByName(dropped)
-        files = loaded.unionByName(files)
+def _kept(df: DataFrame, store: TableStore, run_id: str, name: str) -> DataFrame:
+    """Write ``df`` to the run's state and read it back."""
+    write_table(df, _state_path(store, run_id, name))
+    return _state(store, [run_id], name, df.schema)
 
-    run_id = new_run_id()
-    written: dict[str, object] = {}
-    # State first: the tables below are derived from it, read back from storage.
-    for name, df in (
-        *[(f"first_{c}", first[c]) for c in schemas.COLLECTIONS],
-        ("line_rejects", line_rejects),
-        ("dropped", dropped),
-        ("loaded_files", files),
-    ):
-        write_table(df, _state_path(store, run_id, name))
-        written[name] = df.schema
-
-    def state(name: str) -> DataFrame:
-        return spark.read.schema(written[name]).parquet(_state_path(store, run_id, name))
-
-    prepared = L.assemble(
-        {c: state(f"first_{c}") for c in schemas.COLLECTIONS}, state("line_rejects"), state("dropped")
-    )
-    counts = L.write_outputs(store, run_id, prepared, buckets)
-    store.commit(run_id, "incremental", counts)
+
+def _table_counts(spark, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, counts[t]) for t in schemas.TABLES], "table_name string, row_count long")
 
 
@@ -161,3 +183,36 @@ def latest_items(state: DataFrame) -> DataFrame:
     return N.explode_items(state.select("latest.row.line_id", "receipt_id", "latest.items")).select(
         *schemas.ITEMS.fieldNames()
     )
+
+
+def merge_receipts(lines: DataFrame, store: TableStore, buckets: int = 8) -> str:
+    """Merge the receipt versions of export files not merged before into the stored current receipts.
+
+    ``lines`` are parsed and stored receipt lines.  Writes the merge state, the
+    current ``receipts`` and the winners' ``items`` as one new version and
+    returns its run; with no new file, the run before stays.
+    """
+    prev = store.latest()
+    files = lines.select(F.lit("receipts").alias("collection"), "export_file").distinct()
+    if prev:
+        merged = _state(store, [prev], "merged_files", _FILES)
+        files = files.join(merged, ["collection", "export_file"], "left_anti")
+        if files.isEmpty():
+            return prev
+    run_id = new_run_id()
+    files = _kept(files, store, run_id, "new_files")
+    state = merge_versions(versioned(N.stored_survivors(lines.join(files.select("export_file"), "export_file", "left_semi"))))
+    if prev:
+        state = merge_versions(_state(store, [prev], "versions", state.schema).unionByName(state))
+        files = merged.unionByName(files)
+    state = _kept(state, store, run_id, "versions")
+    _kept(files, store, run_id, "merged_files")
+    store.write_bucketed(latest_receipts(state).select(*schemas.RECEIPTS.fieldNames()), run_id, "receipts", buckets)
+    store.write_bucketed(latest_items(state), run_id, "items", buckets)
+    store.commit(run_id, "versions", {t: store.read(run_id, t).count() for t in ("receipts", "items")})
+    return run_id
+
+
+def merged_receipts(store: TableStore, run_id: str) -> DataFrame:
+    """Current receipts of a merge, with the winning line_id and the version count."""
+    return latest_receipts(store.spark.read.parquet(_state_path(store, run_id, "versions")))

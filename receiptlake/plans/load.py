@@ -56,7 +56,7 @@ class PreparedLoad:
 _EXTRA = {"users": [], "brands": [], "receipts": ["items"]}
 
 
-def _first_rows(lines: DataFrame, table: str) -> DataFrame:
+def _first_rows(lines: DataFrame, table: str, stored: bool = False) -> DataFrame:
     """First surviving row per key, with the quarantine flag.
 
     The line text rides along only for flagged rows (NULL otherwise), so
@@ -64,7 +64,7 @@ def _first_rows(lines: DataFrame, table: str) -> DataFrame:
     """
     key = schemas.KEYS[table]
     cols = schemas.TABLES[table].fieldNames()
-    flagged = N.surviving(lines).select(
+    flagged = N.surviving(lines, stored).select(
         "line_id", "export_file", "line_no", *cols, *_EXTRA[table],
         C.violation_flag(table).alias("_quarantine"), "body",
     ).withColumn("_body", F.when(F.col("_quarantine"), F.col("body"))).drop("body")
@@ -86,24 +86,30 @@ def _constraint_rejects(first: DataFrame, collection: str, table: str) -> DataFr
     )
 
 
-def _line_rejects(lines: DataFrame) -> DataFrame:
-    return N._rejects_of(lines).select(
+def line_rejects(lines: dict[str, DataFrame], stored: bool = False) -> DataFrame:
+    """Malformed and invalid lines of all collections."""
+    parts = [_line_rejects(lines[c], stored) for c in schemas.COLLECTIONS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _line_rejects(lines: DataFrame, stored: bool) -> DataFrame:
+    return N._rejects_of(lines, stored).select(
         "collection", "line_id", "export_file", "line_no",
         F.lit(None).cast("int").alias("position"), "reason", "detail", "body",
     )
 
 
-def _dropped(receipt_lines: DataFrame) -> DataFrame:
-    return N.surviving(receipt_lines).select(
+def _dropped(receipt_lines: DataFrame, stored: bool = False) -> DataFrame:
+    return N.surviving(receipt_lines, stored).select(
         "line_id", "receipt_id", F.explode("dropped").alias("_d")
     ).select("line_id", "receipt_id", "_d.position", "_d.first_bad", "_d.element")
 
 
-def assemble(first: dict[str, DataFrame], line_rejects: DataFrame, dropped: DataFrame, cached=None) -> PreparedLoad:
+def assemble(first: dict[str, DataFrame], rejected_lines: DataFrame, dropped: DataFrame, cached=None) -> PreparedLoad:
     """Tables and rejects from the first row per key of each collection.
 
     ``first`` holds, per collection, the output of the first-row step (with
-    the quarantine flag); ``line_rejects`` the malformed and invalid lines.
+    the quarantine flag); ``rejected_lines`` the malformed and invalid lines.
     """
     tables = {
         c: first[c].where(~F.col("_quarantine")).select(*schemas.TABLES[c].fieldNames())
@@ -126,71 +132,78 @@ def assemble(first: dict[str, DataFrame], line_rejects: DataFrame, dropped: Data
         F.concat_ws("; ", F.nullif(C.violation_detail("items"), F.lit("")), with_receipt).alias("detail"),
         F.to_json(F.struct(*[c for c in schemas.ITEMS.fieldNames()])).alias("body"),
     )
-    rejects = line_rejects
+    rejects = rejected_lines
     for c in schemas.COLLECTIONS:
         rejects = rejects.unionByName(_constraint_rejects(first[c], c, c))
     rejects = rejects.unionByName(item_rejects)
     return PreparedLoad(tables=tables, rejects=rejects, dropped=dropped, cached=list(cached or []))
 
 
-def prepare_load(exports: ExportLines, persist: bool = True, store: TableStore | None = None, run_id: str | None = None) -> PreparedLoad:
-    """Build the tables, rejects and dropped items of a full refresh.
+def write_lines(exports: ExportLines, store: TableStore, run_id: str) -> dict[str, DataFrame]:
+    """Parse every line once, write the result into the run folder and read it back.
 
-    With a ``store`` and ``run_id`` the parsed lines, and then the first
-    receipt row per id, are written into the run folder and read back:
-    every later output reads those written tables, so lineage is cut at
-    shared storage and a lost executor costs a re-read, not a re-parse.
     The raw text is kept only for lines a reject needs (rejected lines and
-    rows that break a key or length rule).  Without a store the same frames
-    are cached instead (``persist``).
+    rows that break a key or length rule).
     """
-    spark = exports.users.sparkSession
-    cached: list[DataFrame] = []
     lines = {}
     for c in schemas.COLLECTIONS:
         parsed = N.classified(exports, c).drop("doc")
-        if store is not None:
-            keep_body = (F.col("parse_status") != "ok") | (F.col("invalid_detail") != "") | C.violation_flag(c)
-            parsed = parsed.withColumn("body", F.when(keep_body, F.col("body")))
-            path = store.table_path(run_id, f"lines_{c}")
-            write_table(parsed, path)
-            lines[c] = spark.read.schema(parsed.schema).parquet(path)
-        elif persist:
-            lines[c] = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(lines[c])
-        else:
-            lines[c] = parsed
-    first = {c: _first_rows(lines[c], c) for c in schemas.COLLECTIONS}
-    if store is not None:
-        path = f"{store.table_path(run_id, STAGING)}/first_receipts"
-        write_table(first["receipts"], path)
-        first["receipts"] = spark.read.schema(first["receipts"].schema).parquet(path)
-    elif persist:
-        first["receipts"] = first["receipts"].persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(first["receipts"])
-    line_rejects = _line_rejects(lines["users"])
-    for c in ("brands", "receipts"):
-        line_rejects = line_rejects.unionByName(_line_rejects(lines[c]))
-    prepared = assemble(first, line_rejects, _dropped(lines["receipts"]), cached)
-    prepared.checks = _normalised_checks(lines, first)
+        keep_body = (F.col("parse_status") != "ok") | (F.col("invalid_detail") != "") | C.violation_flag(c)
+        lines[c] = _written(parsed.withColumn("body", F.when(keep_body, F.col("body"))), store.table_path(run_id, f"lines_{c}"))
+    return lines
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def prepare_load(exports: ExportLines, persist: bool = True, store: TableStore | None = None, run_id: str | None = None) -> PreparedLoad:
+    """Build the tables, rejects and dropped items of a full refresh.
+
+    With a ``store`` and ``run_id`` the parsed lines, and then the first
+    row per id, are written into the run folder and read back: every later
+    output reads those written tables, so lineage is cut at shared storage
+    and a lost executor costs a re-read, not a re-parse.  Without a store the
+    same frames are cached instead (``persist``).
+    """
+    cached: list[DataFrame] = []
+    stored = store is not None
+    if stored:
+        lines = write_lines(exports, store, run_id)
+        staging = store.table_path(run_id, STAGING)
+        first = {c: _written(_first_rows(lines[c], c, stored), f"{staging}/first_{c}") for c in schemas.COLLECTIONS}
+    else:
+        lines = {c: N.classified(exports, c).drop("doc") for c in schemas.COLLECTIONS}
+        if persist:
+            cached += [lines[c].persist(StorageLevel.MEMORY_AND_DISK) for c in schemas.COLLECTIONS]
+        first = {c: _first_rows(lines[c], c) for c in schemas.COLLECTIONS}
+        if persist:
+            cached.append(first["receipts"].persist(StorageLevel.MEMORY_AND_DISK))
+    prepared = assemble(first, line_rejects(lines, stored), _dropped(lines["receipts"], stored), cached)
+    prepared.checks = _normalised_checks(lines, first, stored)
     prepared.lines, prepared.first = lines, first
     return prepared
 
 
-def _normalised_checks(lines: dict[str, DataFrame], first: dict[str, DataFrame]) -> DataFrame:
+def _normalised_checks(lines: dict[str, DataFrame], first: dict[str, DataFrame], stored: bool = False) -> DataFrame:
     """Constraint violations of the normalised rows, from the load's own parse.
 
     Users and brands are the first rows per id (before quarantine);
-    receipts and items are every surviving line, before deduplication.
+    receipts and items are every surviving line, before deduplication.  An
+    item id is its line's id and the place in the list, so only items of
+    repeated line ids can share one; no other item is shuffled.
     """
-    receipts = N.surviving(lines["receipts"])
+    receipts = N.surviving(lines["receipts"], stored)
+    repeated = receipts.groupBy("line_id").count().where("count > 1").select("line_id")
     return C.check_tables(
         {
             "users": first["users"].select(*schemas.USERS.fieldNames()),
             "brands": first["brands"].select(*schemas.BRANDS.fieldNames()),
             "receipts": receipts.select(*schemas.RECEIPTS.fieldNames()),
             "items": N.explode_items(receipts),
-        }
+        },
+        suspects={"items": N.explode_items(receipts.join(repeated, "line_id", "left_semi"))},
     )
 
 
@@ -230,7 +243,7 @@ def full_refresh_load(
         if on_violation == "fail":
             _fail_on_violations(prepared, spark.read.schema(prepared.checks.schema).parquet(checks))
         counts = write_outputs(store, run_id, prepared, buckets)
-        reconciliation = _reconcile(spark, prepared.lines, prepared.first, counts)
+        reconciliation = _reconcile(spark, prepared.lines, prepared.first, counts, stored=True)
         write_table(reconciliation.coalesce(1), store.table_path(run_id, "reconciliation"))
         store.commit(run_id, source_fingerprint, counts)
         remove_own_folder(spark, store.table_path(run_id, STAGING))
@@ -269,7 +282,7 @@ def check_constraints(exports: ExportLines) -> DataFrame:
     )
 
 
-def _reconcile(spark, lines: dict[str, DataFrame], first: dict[str, DataFrame], loaded: dict[str, int] | None = None) -> DataFrame:
+def _reconcile(spark, lines: dict[str, DataFrame], first: dict[str, DataFrame], loaded: dict[str, int] | None = None, stored: bool = False) -> DataFrame:
     """Per table: inputs, rejected, duplicates, quarantined and loaded.
 
     All figures are aggregates over the parsed lines and first rows, unioned
@@ -290,7 +303,7 @@ def _reconcile(spark, lines: dict[str, DataFrame], first: dict[str, DataFrame],
         parts.append(metrics(first[c], c, kept=F.count(F.lit(1)), quarantined=F.count_if(F.col("_quarantine"))))
     parts.append(
         metrics(
-            N.surviving(lines["receipts"]), "items",
+            N.surviving(lines["receipts"], stored), "items",
             input_count=F.sum("n_elements"), rejected=F.sum(F.size("dropped")), kept_all=F.sum(F.size("items")),
         )
     )

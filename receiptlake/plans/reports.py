@@ -25,7 +25,8 @@ from receiptlake.functions.values import month_label, rtrim_blank, status_key
 from receiptlake.operators.brand_lines import item_brands, receipt_item_brand_lines
 
 DEFAULT_STATUSES = ("ACCEPTED", "REJECTED")
-APPROX_RSD = 0.008
+# log2 of the registers of a distinct-count sketch: 0.4 % standard error.
+SKETCH_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -90,19 +91,24 @@ def monthly_brand_ranks(t: LoadedTables, max_rank: int = 10) -> DataFrame:
     )
 
 
-def approx_top_brands_by_receipts(t: LoadedTables, k: int = 5, rsd: float = APPROX_RSD) -> DataFrame:
-    """Top k brand names by an approximate distinct receipt count (HyperLogLog++)."""
+def _approx_receipts() -> Column:
+    """Aggregate: about how many distinct receipts; sketches of small groups stay small."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("receipt_id", SKETCH_BITS)).cast("double")
+
+
+def approx_top_brands_by_receipts(t: LoadedTables, k: int = 5) -> DataFrame:
+    """Top k brand names by an approximate distinct receipt count (HyperLogLog sketches)."""
     counts = _receipt_names(t).groupBy("name").agg(
-        F.approx_count_distinct("receipt_id", rsd).cast("double").alias("receipt_count")
+        _approx_receipts().alias("receipt_count")
     )
     return top_k(counts, "receipt_count", k).select("name", "receipt_count")
 
 
-def approx_brand_monthly_receipts(t: LoadedTables, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_brand_monthly_receipts(t: LoadedTables) -> DataFrame:
     """Approximate distinct receipts per brand name and purchase month."""
     rows = _receipt_names(t, ("purchase_date",)).withColumn("month", month_label(F.col("purchase_date")))
     return rows.groupBy(F.col("name").alias("brand_name"), "month").agg(
-        F.approx_count_distinct("receipt_id", rsd).cast("double").alias("receipt_count")
+        _approx_receipts().alias("receipt_count")
     )
 
 

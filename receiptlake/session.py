@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     # A JSON key given twice keeps its last value instead of failing the parse.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Receipt tables get a bucket per 256 MB, however large they are.
+    "spark.sql.sources.bucketing.maxBuckets": str(1 << 24),
 }
 
 # Settings recommended for throughput; applied only by ``build_session``.

@@ -5,7 +5,8 @@ and, only once every table is written, a small commit record
 ``<root>/runs/<run_id>/_commit``.  Readers take the newest committed run, so
 a load that fails or is stopped half-way leaves the previous tables in
 force.  Runs are never rewritten in place; earlier run folders are left for
-the operator's retention policy to remove.
+the operator's retention policy to remove.  A run may add rows to earlier
+ones: its commit record then lists the runs whose rows make up the tables.
 
 File-system calls go through Hadoop's ``FileSystem`` of the session, so the
 root can be on any file system the cluster can reach.
@@ -15,13 +16,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from receiptlake import schemas
 
 COMMIT = "_commit"
+_COMMIT_SCHEMA = "run_id string, source string, table_name string, row_count long, segments array<string>"
 LAYOUT = "_layout"
 
 # Tables written bucketed by receipt_id, so joins of receipts and items on it,
@@ -90,11 +92,15 @@ class TableStore:
     def table_path(self, run_id: str, table: str) -> str:
         return f"{self.run_path(run_id)}/{table}"
 
-    def commit(self, run_id: str, source_fingerprint: str, counts: dict[str, int]) -> None:
-        """Write the commit record that makes a run visible to readers."""
-        row = [(run_id, source_fingerprint, table, int(n)) for table, n in counts.items()]
+    def commit(self, run_id: str, source_fingerprint: str, counts: dict[str, int], adds_to: list[str] | None = None) -> None:
+        """Write the commit record that makes a run visible to readers.
+
+        ``adds_to`` names the earlier runs whose rows the tables keep.
+        """
+        segments = [*(adds_to or []), run_id]
+        row = [(run_id, source_fingerprint, table, int(n), segments) for table, n in counts.items()]
         (
-            self.spark.createDataFrame(row, "run_id string, source string, table_name string, row_count long")
+            self.spark.createDataFrame(row, _COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("error")
             .json(f"{self.run_path(run_id)}/{COMMIT}")
@@ -111,25 +117,27 @@ class TableStore:
                 return run_id
         return None
 
-    def source_of(self, run_id: str) -> str | None:
-        key = (self.run_path(run_id), "source")
+    def _commit_rows(self, run_id: str) -> list:
+        """The commit record: one row per table (read once per process)."""
+        key = (self.run_path(run_id), "commit")
         if key not in _RUN_FACTS:
-            rows = (
-                self.spark.read.schema("run_id string, source string, table_name string, row_count long")
-                .json(f"{self.run_path(run_id)}/{COMMIT}")
-                .select("source")
-                .limit(1)
-                .collect()
-            )
-            _RUN_FACTS[key] = rows[0]["source"] if rows else None
+            _RUN_FACTS[key] = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.run_path(run_id)}/{COMMIT}").collect()
         return _RUN_FACTS[key]
 
-    def counts(self, run_id: str) -> DataFrame:
-        return (
-            self.spark.read.schema("run_id string, source string, table_name string, row_count long")
-            .json(f"{self.run_path(run_id)}/{COMMIT}")
-            .select("table_name", "row_count")
-        )
+    def source_of(self, run_id: str) -> str | None:
+        rows = self._commit_rows(run_id)
+        return rows[0]["source"] if rows else None
+
+    def counts(self, run_id: str) -> dict[str, int]:
+        """Rows of each table as of a committed run."""
+        return {r["table_name"]: r["row_count"] for r in self._commit_rows(run_id)}
+
+    def segments(self, run_id: str) -> list[str]:
+        """The runs whose rows make up the tables of ``run_id``, oldest first."""
+        if not exists(self.spark, f"{self.run_path(run_id)}/{COMMIT}/_SUCCESS"):
+            return [run_id]
+        rows = self._commit_rows(run_id)
+        return list(rows[0]["segments"] or [run_id]) if rows else [run_id]
 
     def catalog_name(self, run_id: str, table: str) -> str:
         import hashlib
@@ -170,6 +178,11 @@ class TableStore:
         return found
 
     def read(self, run_id: str, table: str) -> DataFrame:
+        """A table as of ``run_id``."""
+        parts = [self._read_segment(r, table) for r in self.segments(run_id)]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _read_segment(self, run_id: str, table: str) -> DataFrame:
         schema = schemas.TABLES.get(table) or (schemas.REJECTS if table == "rejects" else None)
         bucketing = self.layout(run_id).get(table) if table in BUCKETED else None
         if bucketing is not None and schema is not None:
@@ -197,20 +210,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def empty_like(spark: SparkSession, table: str) -> DataFrame:
-    schema = schemas.TABLES[table]
-    return spark.createDataFrame([], schema).select(*[F.col(c) for c in schema.fieldNames()])
-
-
 def bucket_count(spark: SparkSession, paths: list[str]) -> int:
-    """Buckets for the receipt tables: about 256 MB of raw input per bucket, a power of two, 8 to 65536."""
+    """Buckets for the receipt tables: about 256 MB of raw input per bucket, a power of two, at least 8."""
     total = 0
     for path in paths:
         fs, jpath = _fs(spark, path)
         if fs.exists(jpath):
             total += fs.getContentSummary(jpath).getLength()
     n = 8
-    while n < 65536 and n * BUCKET_BYTES < total:
+    while n * BUCKET_BYTES < total:
         n *= 2
     return n
 
