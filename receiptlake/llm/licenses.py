@@ -1,11 +1,16 @@
 """License notices in documents: fixed phrases, and an exact set-similarity join with notice templates.
 
-The join finds every line that holds at least CONTAINMENT of a template's
-distinct words.  Words are put in one global order, rarest in the corpus first.
-A line that contains enough of a template must share one of the template's few
-rarest words (prefix filter), must have enough words (length filter), and the
-words left after the first shared one must suffice (position filter); only
-lines that pass are compared in full.  All of it is DataFrame expressions.
+The join finds every stretch of consecutive words that holds at least
+CONTAINMENT of a template's distinct words.  Line breaks do not matter, as
+notices are often wrapped; a stretch is STRETCH times as long as the template,
+so that words scattered over a long text are no notice.
+
+Texts are cut into overlapping blocks that hold every such stretch whole.  Words
+are put in one global order, rarest in the corpus first.  A block that contains
+enough of a template must share one of the template's few rarest words (prefix
+filter), must have enough words (length filter), and the words left after the
+first shared one must suffice (position filter); only in blocks that pass are
+the stretches compared.  All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -42,6 +47,8 @@ TEMPLATES = [
     ("cc0", "dedicated to the public domain under CC0 1.0 Universal"),
 ]
 CONTAINMENT = 0.9
+#: Words a notice may take up for each word of its template: room for names, comment marks and insertions.
+STRETCH = 2
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -72,40 +79,49 @@ def _phrase_starts(found: Column) -> Column:
 
 
 def template_words(documents: DataFrame, templates: list[tuple[str, str]], containment: float) -> tuple[list[str], DataFrame]:
-    """All template words, rarest in ``documents`` first, and the templates as sorted word numbers with the overlap they need."""
+    """All template words, rarest in ``documents`` first, and the templates as sorted word numbers with the overlap they need and their stretch."""
     spark = documents.sparkSession
     texts = spark.createDataFrame([(k, label, text) for k, (label, text) in enumerate(templates)], "template int, label string, text string")
-    split = texts.select("template", "label", F.array_distinct(words(F.col("text"))).alias("words")).collect()
+    split = texts.select("template", "label", words(F.col("text")).alias("all")).withColumn("words", F.array_distinct("all")).collect()
     every = sorted({w for row in split for w in row["words"]})
     seen = documents.select(F.explode(F.array_intersect(words(F.col("text")), _among(every))).alias("word")).groupBy("word").count()
     counts = dict(seen.collect())
     ordered = sorted(every, key=lambda w: (counts.get(w, 0), w))
     rows = [
-        (r["template"], r["label"], sorted(ordered.index(w) for w in r["words"]), math.ceil(containment * len(r["words"]) - 1e-9))
+        (r["template"], r["label"], sorted(ordered.index(w) for w in r["words"]), math.ceil(containment * len(r["words"]) - 1e-9), STRETCH * len(r["all"]))
         for r in split if r["words"]
     ]
-    return ordered, spark.createDataFrame(rows, "template int, label string, words array<int>, least int")
+    return ordered, spark.createDataFrame(rows, "template int, label string, words array<int>, least int, stretch int")
 
 
-def matching_lines(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """``lines`` (with ``tokens``, sorted word numbers) joined with the ``templates`` they contain enough of.
+def matching_blocks(blocks: DataFrame, templates: DataFrame, step: int) -> DataFrame:
+    """``blocks`` joined with the ``templates`` that a stretch beginning in their first ``step`` words contains enough of.
 
-    Adds ``label``, ``template`` and ``contained``, the share of the template's words found.
+    A block has ``at``, the number of its first word; ``numbers``, its words as
+    word numbers (-1: in no template); and ``tokens``, the sorted distinct ones.
+    Adds ``label``, ``template``, ``contained``, the share of the template's
+    words in the fullest stretch, and ``place``, the number of its first word.
     """
     shortest = templates.agg(F.min("least")).first()[0] or 1
-    prefixes = templates.select("*", F.posexplode(F.slice("words", F.lit(1), F.size("words") - F.col("least") + 1)).alias("place", "word"))
-    probes = lines.where(F.size("tokens") >= shortest).select(
-        "*", F.posexplode(F.slice("tokens", F.lit(1), F.size("tokens") - shortest + 1)).alias("at", "word")
+    prefixes = templates.select("*", F.posexplode(F.slice("words", F.lit(1), F.size("words") - F.col("least") + 1)).alias("before", "word"))
+    probes = blocks.where(F.size("tokens") >= shortest).select(
+        "*", F.posexplode(F.slice("tokens", F.lit(1), F.size("tokens") - shortest + 1)).alias("passed", "word")
     )
-    rest = F.least(F.size("words") - F.col("place"), F.size("tokens") - F.col("at"))
+    rest = F.least(F.size("words") - F.col("before"), F.size("tokens") - F.col("passed"))
     shared = F.size(F.array_intersect("tokens", "words"))
     first = F.array_min(F.array_intersect("tokens", "words")) == F.col("word")  # a pair meets once
+    # The fullest stretch can always begin with a word of the template.
+    begins = F.filter(F.sequence(F.lit(0), F.least(F.size("numbers"), F.lit(step)) - 1), lambda i: F.array_contains("words", F.get("numbers", i)))
+    held = F.transform(begins, lambda i: F.struct(F.size(F.array_intersect(F.slice("numbers", i + 1, F.col("stretch")), "words")).alias("n"), i.alias("i")))
     return (
         probes.join(F.broadcast(prefixes), "word")  # as many rows as the templates have words, at most
         .where((F.size("tokens") >= F.col("least")) & (rest >= F.col("least")))
         .where(first & (shared >= F.col("least")))
-        .withColumn("contained", shared / F.size("words"))
-        .drop("word", "at", "place", "words", "least")
+        .withColumn("fullest", F.array_max(held))
+        .where(F.col("fullest.n") >= F.col("least"))
+        .withColumn("contained", F.col("fullest.n") / F.size("words"))
+        .withColumn("place", F.col("at") + F.col("fullest.i"))
+        .drop("word", "passed", "before", "words", "least", "stretch", "fullest")
     )
 
 
@@ -113,29 +129,34 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     """License findings of every row of ``documents`` (doc_id, text); doc_id is expected to be unique.
 
     Returns n_words; ``places``, the word numbers where a phrase begins;
-    ``base_labels`` of those phrases; ``notices``, the matching lines with
-    label and share of the template's words; ``labels`` of both, sorted and
+    ``base_labels`` of those phrases; ``notices``, the matching stretches
+    with label, share of the template's words and first word number; ``labels`` of both, sorted and
     distinct; and ``score``: 1 for a phrase, else the largest share found, else
     0.  A null text counts as empty.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ordered, known = template_words(texts, templates, containment)
-    rare = sorted({ordered[w] for r in known.collect() for w in r["words"][: len(r["words"]) - r["least"] + 1]})
+    needed = known.collect()
+    rare = sorted({ordered[w] for r in needed for w in r["words"][: len(r["words"]) - r["least"] + 1]})
+    step = max([r["stretch"] for r in needed], default=1)
 
     worded = texts.withColumn("words", words(F.col("text")))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.arrays_overlap(words(line), _among(rare)))
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(step))
+    blocks = F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("words", at + 1, F.lit(2 * step)).alias("found")))
+    blocks = F.filter(blocks, lambda block: F.arrays_overlap(block["found"], _among(rare)))
     scanned = checkpointed(worded.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         _phrase_starts(F.col("words")).alias("places"),
         F.transform(_phrase_starts(F.col("words")), lambda i: F.get("words", i)).alias("firsts"),
-        F.when(F.arrays_overlap("words", _among(rare)), lines).alias("lines"),
+        F.when(F.arrays_overlap("words", _among(rare)), blocks).alias("blocks"),
     ))
     by_first = F.create_map(*[F.lit(x) for phrase, label in PHRASES.items() for x in (phrase.split()[0], label)])
-    number = F.create_map(*[F.lit(x) for k, w in enumerate(ordered) for x in (w, k)])
-    tokens = F.array_sort(F.transform(F.array_intersect(words(F.col("line")), _among(ordered)), lambda w: number[w]))
-    notices = matching_lines(scanned.select("doc_id", F.explode("lines").alias("line")).withColumn("tokens", tokens), known)
-    notices = notices.groupBy("doc_id").agg(F.collect_set(F.struct("label", "contained", "line")).alias("notices"))
+    numbers = F.transform("found", lambda w: (F.array_position(_among(ordered), w) - 1).cast("int"))
+    read = scanned.select("doc_id", F.explode("blocks").alias("block")).select("doc_id", "block.*").select("doc_id", "at", numbers.alias("numbers"))
+    tokens = F.array_sort(F.array_distinct(F.filter("numbers", lambda k: k >= 0)))
+    notices = matching_blocks(read.withColumn("tokens", tokens), known, step)
+    notices = notices.groupBy("doc_id").agg(F.collect_set(F.struct("label", "contained", "place")).alias("notices"))
     base = F.array_sort(F.array_distinct(F.transform("firsts", lambda w: by_first[w])))
     found = F.coalesce("notices", F.array().cast(notices.schema["notices"].dataType))
     return (

@@ -165,6 +165,20 @@ def test_license_phrases_and_notices(spark, documents, texts, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_license_notices_are_found_across_lines_and_not_in_scattered_words(spark):
+    wrapped = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\r\npurpose with or without fee is hereby granted, provided that",
+    }
+    around = [f"{made_up(k, k)}\n{notice}\n{made_up(k + 1, 70)}" for k in range(0, 120, 7) for notice in wrapped.values()]
+    scattered = [" ".join(f"{w} {made_up(k, 100)}" for k, w in enumerate(text.split())) for _, text in licenses.TEMPLATES if "General Public License" not in text]
+    rows = spark.createDataFrame(list(enumerate(around + scattered)), "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(rows))
+    assert [found[k]["labels"] for k in range(len(around))] == [[label] for _ in range(0, 120, 7) for label in wrapped]
+    assert {(*found[k]["labels"], found[k]["score"]) for k in range(len(around), len(found))} == {(0.0,)}
+
+
 def test_set_similarity_join_matches_brute_force(spark):
     rng = random.Random(3)
     vocabulary = [f"w{k}" for k in range(30)]
@@ -173,7 +187,12 @@ def test_set_similarity_join_matches_brute_force(spark):
     rows = spark.createDataFrame([(k, f"x\n{line}\n") for k, line in enumerate(lines)], "doc_id long, text string")
     found = by_id(licenses.scan_licenses(rows, templates, 0.75))
     for k, line in enumerate(lines):
-        expected = {label for label, t in templates if len(set(t.split()) & set(line.split())) >= 0.75 * len(t.split())}
+        expected = set()
+        for label, t in templates:
+            size = licenses.STRETCH * len(t.split())
+            stretches = [set(line.split()[i : i + size]) for i in range(len(line.split()))]
+            if any(len(set(t.split()) & stretch) >= 0.75 * len(t.split()) for stretch in stretches):
+                expected.add(label)
         assert set(found[k]["labels"]) == expected
 
 
