@@ -3,7 +3,8 @@
 Five stages, each a function ``(spark, docs, source_dir) -> DataFrame`` over all
 that the stage before it kept.  ``docs`` has the columns of the ``documents``
 table (doc_id, text, lang, source, n_chars); all stages but the last return the
-same columns.  ``run`` applies them in order, with every stage's result written
+same columns.  Stages that compare documents number the rows first and go by
+these numbers, so a ``doc_id`` may be null or repeated.  ``run`` applies them in order, with every stage's result written
 as a table, so that a lost executor never repeats an earlier stage.
 """
 
@@ -13,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlake.llm import decontaminate, jobs, packing, simhash, substrings
-from receiptlake.llm.storage import ship_package, stored
+from receiptlake.llm.storage import numbered, ship_package, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` except those with one of ``ids``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its own ``row_id``, so that new columns cannot meet those of docs."""
+    return numbered(docs.select(F.struct("*").alias("row")))
+
+
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` except those with one of the ``ids`` (row_id).
 
     The ids are written first, so that Spark knows their size and broadcasts
     them only if they are few.
     """
-    return docs.join(stored(ids.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(stored(ids), "row_id", "left_anti").select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -33,9 +39,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep one row of every group of near duplicates: that with the smallest id, and of its copies the first."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "row_id")
+    groups = simhash.near_duplicates(rows.select(order.alias("doc_id"), "row.text"))
+    return _without(rows, groups.where("doc_id.row_id <> component_id.row_id").select("doc_id.row_id"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -44,8 +52,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: s
     Texts without such a passage stay as they are; of the others the remaining
     words stay, joined by one space, and ``n_chars`` follows.
     """
-    found = substrings.find_repeats(docs.select("doc_id", "text")).where("n_removed > 0").select("doc_id", "removed")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(stored(found), "doc_id", "left")
+    rows = _numbered(docs)
+    found = substrings.find_repeats(rows.select(F.col("row_id").alias("doc_id"), "row.text")).where("n_removed > 0")
+    rows = rows.join(stored(found.select(F.col("doc_id").alias("row_id"), "removed")), "row_id", "left")
     text = F.when(
         F.col("removed").isNotNull(),
         substrings.kept_text(F.col("row.text").cast("binary"), F.coalesce("removed", F.array().cast(substrings.SPANS))),
@@ -57,7 +66,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: s
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that repeat too much of the benchmark."""
     items = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet").select("item_id", "text")
-    return _without(docs, decontaminate.judged(decontaminate.find_passages(docs.select("doc_id", "text"), items)).where("contaminated"))
+    rows = _numbered(docs)
+    passages = decontaminate.find_passages(rows.select(F.col("row_id").alias("doc_id"), "row.text"), items)
+    return _without(rows, decontaminate.judged(passages).where("contaminated").select(F.col("doc_id").alias("row_id")))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

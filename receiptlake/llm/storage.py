@@ -8,6 +8,7 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from receiptlake.session import storage_root
 
@@ -36,6 +37,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` stored with ``row_id``, a number of every row's own that is never null.
+
+    The numbers are written with the rows, so every later read finds the same ones.
+    """
+    return stored(df.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 _shipped: set[str] = set()
 
 

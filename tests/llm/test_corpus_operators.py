@@ -337,6 +337,35 @@ def test_corpus_jobs_run_on_small_tables(spark, data_dir):
     assert np.mean([r["predicted"] == marks[r["doc_id"]] for r in held]) > 0.95
 
 
+def staged(spark, folder, rows, benchmark=None):
+    """What each comparing stage of the pipeline keeps of ``rows`` (doc_id, text), applied one after another."""
+    import corpus_pipeline
+
+    spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(3).write.parquet(f"{folder}/documents.parquet")
+    docs, seen = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.remove_repeated_passages, corpus_pipeline.remove_benchmark_leaks):
+        docs = stage(spark, docs, str(folder))
+        seen.append(Counter((r["doc_id"], r["text"]) for r in docs.collect()))
+    return seen
+
+
+def test_pipeline_keeps_one_of_repeated_rows_with_its_text(spark, tmp_path):
+    import corpus_pipeline
+
+    one, two, three, shared = made_up(1, 90), made_up(2, 90), made_up(3, 90), made_up(4, 40)
+    # Id 7 is repeated with the same text, id 8 with another one.
+    rows = [(7, one), (7, one), (7, one), (9, one), (8, two), (8, f"{three} {shared}"), (10, f"{shared} {made_up(5, 90)}")]
+    kept = Counter([(7, one), (8, two), (8, three), (10, made_up(5, 90))])
+    near, cut, _ = staged(spark, tmp_path, rows)
+    assert near == Counter([(7, one), *rows[4:]])
+    assert cut == kept
+    # By itself, the removal of passages returns as many rows as it is given.
+    alone = corpus_pipeline.remove_repeated_passages(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert Counter((r["doc_id"], r["text"]) for r in alone.collect()) == Counter([(7, ""), (7, ""), (7, ""), (9, ""), *list(kept)[1:]])
+
+
 def test_pipeline_keeps_columns_and_applies_its_decisions(spark, tmp_path):
     import corpus_pipeline
 
