@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlake.llm import decontaminate, language, licenses, neighbours, packing, quality, shards, simhash, substrings, tokens
-from receiptlake.llm.storage import ship_package
+from receiptlake.llm.storage import numbered, ship_package
 
 #: One document in so many is held out from learning, by a checksum of its id.
 FOLDS = 5
@@ -119,6 +119,10 @@ def find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words of every document outside passages of 35 words that occur again, as counts and a digest."""
-    found = substrings.find_repeats(_read(spark, source_dir, "documents", "doc_id", "text"))
-    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+    """Words of every document outside passages of 35 words that occur again, as counts and a digest.
+
+    Every row is a document of its own, also where its doc_id is null or repeated.
+    """
+    rows = numbered(_read(spark, source_dir, "documents", "doc_id", "text"))
+    found = substrings.find_repeats(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    return rows.select("row_id", "doc_id").join(found, "row_id").select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -366,6 +366,20 @@ def test_pipeline_keeps_one_of_repeated_rows_with_its_text(spark, tmp_path):
     assert Counter((r["doc_id"], r["text"]) for r in alone.collect()) == Counter([(7, ""), (7, ""), (7, ""), (9, ""), *list(kept)[1:]])
 
 
+def test_documents_without_an_id_are_compared_like_others(spark, tmp_path):
+    from receiptlake.llm import jobs
+
+    one, two, three, leaked, shared = (made_up(k, 90) for k in range(1, 6))
+    rows = [(None, one), (None, one), (5, one), (None, two), (None, two), (None, f"{three} {shared}"), (6, f"{shared} {made_up(6, 90)}"), (None, leaked)]
+    near, cut, clean = staged(spark, tmp_path, rows, leaked)
+    assert near == Counter([(5, one), (None, two), *rows[5:]])
+    assert cut == Counter([(5, one), (None, two), (None, three), (6, made_up(6, 90)), (None, leaked)])
+    assert clean == cut - Counter([(None, leaked)])
+    found = Counter((r["doc_id"], r["n_words"], r["n_removed"], r["kept_sha256"]) for r in jobs.remove_repeated_passages(spark, str(tmp_path)).collect())
+    expected = repeated([text for _, text in rows], 35)
+    assert found == Counter((doc_id, *expected[k]) for k, (doc_id, _) in enumerate(rows))
+
+
 def test_pipeline_keeps_columns_and_applies_its_decisions(spark, tmp_path):
     import corpus_pipeline
 
