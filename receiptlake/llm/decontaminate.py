@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receiptlake.llm.words import word_lists
+from receiptlake.llm.words import term_lists as words
 
 #: Consecutive words that make a match.
 WINDOW = 13
@@ -30,18 +30,9 @@ ITEMS_BYTES = 16 << 20
 #: Tokens indexed at a time.
 INDEX_TOKENS = 4 << 20
 
-# Words hold digits, lower-case letters and all characters beyond ASCII; A-Z is folded first.
-_WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
-_TABLE = bytes(c if c in _WORD_BYTES else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
-
 RESULT = "doc_id {id}, n_words long, hits array<struct<start:long,end:long>>, item_ids array<string>, near_item_ids array<string>"
 
 
-def words(text: bytes) -> Iterator[list[bytes]]:
-    """The folded words of a text, a block at a time."""
-    return word_lists(text.translate(_TABLE))
-
-
 class TestItems:
     """Test items as term numbers, with the windows to look for."""
 

@@ -2,8 +2,8 @@
 
 ``source_dir`` is a folder with the Parquet tables ``documents`` (doc_id,
 text, lang, source, n_chars), ``benchmark`` (item_id, text), ``labels``
-(doc_id, quality) and ``embeddings`` (vec_id, embedding); each job reads only
-those it needs, whole.
+(doc_id, quality), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id,
+url, html); each job reads only those it needs, whole.
 """
 
 from __future__ import annotations
@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlake.llm import decontaminate, language, licenses, neighbours, packing, quality, shards, simhash, substrings, tokens
+from receiptlake.llm import (
+    decontaminate,
+    extraction,
+    language,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    ranking,
+    shards,
+    simhash,
+    substrings,
+    tokens,
+    whitening,
+)
 from receiptlake.llm.storage import numbered, ship_package
 
 #: One document in so many is held out from learning, by a checksum of its id.
@@ -126,3 +140,20 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = numbered(_read(spark, source_dir, "documents", "doc_id", "text"))
     found = substrings.find_repeats(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
     return rows.select("row_id", "doc_id").join(found, "row_id").select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def rank_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by the terms they share."""
+    documents = _read(spark, source_dir, "documents", "doc_id", "text")
+    return ranking.rank(documents, _read(spark, source_dir, "benchmark", "item_id", "text"))
+
+
+def extract_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article on every web page as plain text, and its length."""
+    found = extraction.extract_text(_read(spark, source_dir, "pages", "page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the sixteen strongest components, at unit variance."""
+    return whitening.whiten(_read(spark, source_dir, "embeddings", "vec_id", "embedding"))

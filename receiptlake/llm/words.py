@@ -23,6 +23,16 @@ def word_lists(text: bytes) -> Iterator[list[bytes]]:
         begin = end
 
 
+# Terms hold digits, lower-case letters and all characters beyond ASCII; A-Z is folded first.
+_TERM_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
+_FOLDED = bytes(c if c in _TERM_BYTES else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
+
+
+def term_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of ``text`` (runs of digits, letters and characters beyond ASCII, A-Z in lower case), a block at a time."""
+    return word_lists(text.translate(_FOLDED))
+
+
 _BASE = 0x9E3779B97F4A7C15
 
 
