@@ -16,6 +16,7 @@ from __future__ import annotations
 import bisect
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlake.llm.storage import checkpointed
-from receiptlake.llm.tokens import packed
+from receiptlake.llm.tokens import Words
 
 SEQUENCE_TOKENS = 4096
 #: Id that ends every document.
@@ -170,15 +171,16 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE
     """(doc_id, piece, start, length, ids_crc32): token ids of each text and an end id, cut at ``capacity``."""
 
     @F.pandas_udf("array<struct<start:long,length:long,ids_crc32:long>>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        known = packed(tokenizer)
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = Words(tokenizer)  # until the task ends
         end = np.array([END_ID], "<u4").tobytes()
-        out = []
-        for text in texts:
-            ids = b"".join([*(b"".join(block) for block in known.of(text)), end])
-            cuts = range(0, len(ids), 4 * capacity)
-            out.append([{"start": c // 4, "length": len(ids[c : c + 4 * capacity]) // 4, "ids_crc32": zlib.crc32(ids[c : c + 4 * capacity])} for c in cuts])
-        return pd.Series(out, dtype=object)
+        for texts in batches:
+            out = []
+            for text in texts:
+                ids = b"".join([*(b"".join(block) for block in known.of(text)), end])
+                cuts = range(0, len(ids), 4 * capacity)
+                out.append([{"start": c // 4, "length": len(ids[c : c + 4 * capacity]) // 4, "ids_crc32": zlib.crc32(ids[c : c + 4 * capacity])} for c in cuts])
+            yield pd.Series(out, dtype=object)
 
     return documents.select("doc_id", F.posexplode(pieces(F.coalesce("text", F.lit("")))).alias("piece", "part")).select(
         "doc_id", "piece", "part.*"

@@ -37,11 +37,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` stored with ``row_id``, a number of every row's own that is never null.
+def numbered(df: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """``df`` with ``row_id``, which is never null and every row's own.
 
-    The numbers are written with the rows, so every later read finds the same ones.
+    Where ``doc_id`` is such an id already it is used.  Else ``df`` is stored
+    with numbers, so that every later read finds the same ones.
     """
+    rows, ids, different = df.agg(F.count("*"), F.count(doc_id), F.count_distinct(doc_id)).first()
+    if rows == ids == different:
+        return df.withColumn("row_id", F.col(doc_id))
     return stored(df.withColumn("row_id", F.monotonically_increasing_id()))
 
 

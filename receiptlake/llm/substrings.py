@@ -9,8 +9,9 @@ the windows shows exactly which occur again.
 Most minimisers of a corpus occur once, and their windows cannot repeat, so
 minimisers are counted first and only runs of repeated ones travel.  Equal runs
 that one task reads are settled there and sent once.  Where a minimiser is very
-common, its windows travel one by one to buckets of their own, so that a large
-family of edited copies is spread over many tasks.
+common, its windows travel one by one, as digests, to buckets of their own, so
+that a large family of edited copies is spread over many tasks; they are sorted
+before a task sees them, so it never holds more than one of a kind.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ GROUP = 8
 #: Occurrences above which a minimiser's windows travel one by one.
 COMMON = 5000
 #: Bytes of text looked at together.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 SPANS = "array<struct<start:long,end:long>>"
 
@@ -147,7 +148,7 @@ def _repeats(rows: list[tuple[bytes, object, int, bool]], window: int) -> Iterat
 
     A run is (packed words, doc_id, first word's number, whether it occurred several times).
     """
-    if len(rows) == 1 and not rows[0][3] and rows[0][0].count(b" ") + 1 == window:
+    if not rows or len(rows) == 1 and not rows[0][3] and rows[0][0].count(b" ") + 1 == window:
         return
     every = [(w, row, k) for row, (packed, *_) in enumerate(rows) for k, w in enumerate(_windows(packed, window))]
     every.sort(key=itemgetter(0))
@@ -200,7 +201,7 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 rows = np.array([row for row, _, _ in chunk])[part]
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "mark": values.view(np.int64)})
 
-    marks = texts.mapInPandas(mark, f"doc_id {kind}, mark long")
+    marks = stored(texts.mapInPandas(mark, f"doc_id {kind}, mark long"))
     repeated = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > COMMON).alias("common"))
     suspects = marks.distinct().join(repeated, "mark").groupBy("doc_id").agg(
         F.collect_list("mark").alias("marks"), F.collect_list(F.when(F.col("common"), F.col("mark"))).alias("common")
@@ -231,35 +232,44 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                         number += begin - int(found.first[part])
                         if value in common[row]:
                             for k, words in enumerate(_windows(found.packed(begin, end), window)):
-                                key = xxhash.xxh64_intdigest(words) - (1 << 63)
-                                runs.setdefault((key, words), []).append((row, number + k))
+                                digest = xxhash.xxh3_128_digest(words)
+                                runs.setdefault((None, digest), []).append((row, number + k))
                         else:
                             runs.setdefault((value, found.packed(begin, end)), []).append((row, number))
                 settled: dict[int, list[tuple[int, int]]] = {}
                 out = []
                 for (value, words), places in runs.items():
                     several = len(places) > 1
-                    out.append((value, words, None if several else ids[places[0][0]], places[0][1], several, None))
+                    bucket = int.from_bytes(words[:8], "little", signed=True) if value is None else value
+                    out.append((bucket, value is None, words, None if several else ids[places[0][0]], places[0][1], several, None))
                     if several:
-                        size = words.count(b" ") + 1
+                        size = window if value is None else words.count(b" ") + 1
                         for row, number in places:
                             settled.setdefault(row, []).append((number, number + size))
-                out += [(row, None, ids[row], 0, False, _joined(spans)) for row, spans in settled.items()]
-                yield pd.DataFrame(out, columns=["mark", "words", "doc_id", "number", "several", "settled"]).astype({"doc_id": object})
+                out += [(row, False, None, ids[row], 0, False, _joined(spans)) for row, spans in settled.items()]
+                yield pd.DataFrame(out, columns=["mark", "digest", "words", "doc_id", "number", "several", "settled"]).astype({"doc_id": object})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple] = []
+        held: list[tuple] = []  # the runs of one minimiser, or the first of equal digests
         value = None
         for batch in batches:
             spans = []
-            for mark, words, doc_id, number, several, settled in batch.itertuples(index=False):
+            for mark, digest, words, doc_id, number, several, settled in batch.itertuples(index=False):
                 if settled is not None:
                     spans += [(doc_id, s["start"], s["end"]) for s in settled]
-                    continue
-                if mark != value:
-                    spans += _repeats(held, window)
-                    held, value = [], mark
-                held.append((words, doc_id, number, several))
+                elif digest:
+                    if value != (mark, words):
+                        spans += _repeats(held, window)
+                        held, value = [], (mark, words)
+                        first = (doc_id, number, several)
+                    else:
+                        spans += [(d, n, n + window) for d, n, known in (first, (doc_id, number, several)) if not known]
+                        first = (None, 0, True)
+                else:
+                    if value != mark:
+                        spans += _repeats(held, window)
+                        held, value = [], mark
+                    held.append((words, doc_id, number, several))
             yield by_document(spans)
         yield by_document(list(_repeats(held, window)))
 
@@ -269,8 +279,8 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             found.setdefault(doc_id, []).append((start, end))
         return pd.DataFrame({"doc_id": list(found), "spans": [_joined(s) for s in found.values()]}, dtype=object)
 
-    runs = searched.mapInPandas(travel, f"mark long, words binary, doc_id {kind}, number long, several boolean, settled {SPANS}")
-    spans = runs.repartition("mark").sortWithinPartitions("mark").mapInPandas(count, f"doc_id {kind}, spans {SPANS}")
+    runs = searched.mapInPandas(travel, f"mark long, digest boolean, words binary, doc_id {kind}, number long, several boolean, settled {SPANS}")
+    spans = runs.repartition("mark").sortWithinPartitions("digest", "mark", F.when(F.col("digest"), F.col("words"))).mapInPandas(count, f"doc_id {kind}, spans {SPANS}")
     removed = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("removed"))
     again = searched.select("doc_id", "text").join(removed, "doc_id", "left").withColumn("removed", F.coalesce("removed", nothing))
     return (

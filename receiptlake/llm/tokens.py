@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 TOKENIZER_DIR = "TOKENIZER_DIR"
 #: Characters of a text cut into pieces at a time.
 BLOCK = 1 << 20
-#: A worker forgets its pieces beyond this many.
-REMEMBERED = 700_000
+#: Pieces a task learns before it forgets those not seen since it learned as many the last time.
+REMEMBERED = 350_000
 
 # Unicode's White_Space characters.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -48,6 +48,7 @@ class Pieces(dict[str, T]):
 
     def __init__(self, name: str, spaces: bool, value: Callable[[list[int]], T]):
         self.name, self.value = name, value
+        self.older: dict[str, T] = {}
         self.pattern = _WITH_SPACE if spaces else _WITHOUT_SPACE
 
     def of(self, text: str) -> Iterator[Iterator[T]]:
@@ -59,9 +60,12 @@ class Pieces(dict[str, T]):
             pieces = self.cut(text[begin:end])
             if new := [p for p in set(pieces) if p not in self]:
                 if len(self) > REMEMBERED:
+                    self.older = dict(self)
                     self.clear()
-                    new = list(set(pieces))
-                self.learn(new)
+                    new = set(pieces)
+                known = {p: self.older[p] for p in new if p in self.older}
+                self.update(known)
+                self.learn([p for p in new if p not in known])
             yield map(self.__getitem__, pieces)
             begin = end
 
@@ -116,18 +120,6 @@ class Words(Pieces[bytes]):
         super().learn(others)
 
 
-@lru_cache(maxsize=2)
-def counted(name: str) -> Pieces[int]:
-    """Pieces, white space before them included, with their number of tokens."""
-    return Pieces(name, True, len)
-
-
-@lru_cache(maxsize=2)
-def packed(name: str) -> Words:
-    """Words with their ids as little-endian unsigned 32-bit integers."""
-    return Words(name)
-
-
 def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """``documents`` (with ``text``) plus ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
@@ -138,9 +130,11 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> Data
     """
 
     @F.pandas_udf("long")
-    def tokens(texts: pd.Series) -> pd.Series:
-        pieces = counted(tokenizer)
-        return pd.Series([sum(sum(block) for block in pieces.of(t)) for t in texts], dtype="int64")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # White space before a word belongs to its piece.  The pieces go when the task ends.
+        pieces = Pieces(tokenizer, True, len)
+        for texts in batches:
+            yield pd.Series([sum(sum(block) for block in pieces.of(t)) for t in texts], dtype="int64")
 
     text = F.coalesce("text", F.lit(""))
     return (

@@ -219,7 +219,7 @@ def test_odd_characters_are_counted_and_encoded_as_by_the_tokenizers():
     rng = random.Random(6)
     made = ["".join(rng.choices(alphabet, k=rng.randint(0, 30))) for _ in range(3000)] + ["a<|endoftext|> b", " <|startoftext|>"]
     byte, word = tokens.load_tokenizer("byte_bpe_50k.json"), tokens.load_tokenizer("word_bpe_49k.json")
-    counted, packed = tokens.counted("byte_bpe_50k.json"), tokens.packed("word_bpe_49k.json")
+    counted, packed = tokens.Pieces("byte_bpe_50k.json", True, len), tokens.Words("word_bpe_49k.json")
     for text, b, w in zip(made, byte.encode_batch(made), word.encode_batch(made, add_special_tokens=False), strict=True):
         assert sum(sum(block) for block in counted.of(text)) == len(b.ids)
         assert b"".join(x for block in packed.of(text) for x in block) == np.array(w.ids, "<u4").tobytes()
