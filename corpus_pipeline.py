@@ -19,7 +19,7 @@ from receiptlake.llm.storage import numbered, ship_package, stored
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row``, with its own ``row_id``, so that new columns cannot meet those of docs."""
-    return numbered(docs.select(F.struct("*").alias("row")))
+    return numbered(docs.select(F.struct("*").alias("row")), "row.doc_id")
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
