@@ -7,14 +7,18 @@ summed as doubles beside them.  Both parts always count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Amounts below this leave room for more additions than a table has rows.
 _LARGEST_EXACT = 1e12
 
 
-def amount_total(amount: str, quantity: str | None = None) -> Column:
+def _sum(value: Column | str, over: WindowSpec | None) -> Column:
+    return F.sum(value) if over is None else F.sum(value).over(over)
+
+
+def amount_total(amount: str, quantity: str | None = None, over: WindowSpec | None = None) -> Column:
     """Aggregate: total of ``amount``, or of ``amount`` times an integer ``quantity``, in two parts."""
     value = F.col(amount)
     exact = value.try_cast("decimal(26,12)")
@@ -24,14 +28,24 @@ def amount_total(amount: str, quantity: str | None = None) -> Column:
         value = value * F.col(quantity)
     fits = F.coalesce(fits & (F.abs(value) < _LARGEST_EXACT), F.lit(False))
     return F.struct(
-        F.sum(F.when(fits, exact).cast("decimal(38,12)")).alias("exact"),
-        F.sum(F.when(~fits, value)).alias("other"),
+        _sum(F.when(fits, exact).cast("decimal(38,12)"), over).alias("exact"),
+        _sum(F.when(~fits, value), over).alias("other"),
     )
 
 
-def combined_total(total: str) -> Column:
+def combined_total(total: str, over: WindowSpec | None = None) -> Column:
     """Aggregate: the total of totals made by ``amount_total``."""
-    return F.struct(F.sum(f"{total}.exact").alias("exact"), F.sum(f"{total}.other").alias("other"))
+    return F.struct(_sum(f"{total}.exact", over).alias("exact"), _sum(f"{total}.other", over).alias("other"))
+
+
+def added(a: Column, b: Column) -> Column:
+    """The total of two totals, either of which may have nothing."""
+
+    def plus(part: str, kind: str) -> Column:
+        x, y = a[part].cast(kind), b[part].cast(kind)
+        return F.coalesce(x + y, x, y).alias(part)
+
+    return F.struct(plus("exact", "decimal(37,12)"), plus("other", "double"))
 
 
 def as_double(total: Column) -> Column:

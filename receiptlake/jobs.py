@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 from receiptlake import schemas
 from receiptlake.operators import normalize as N
 from receiptlake.operators import profiling as P
+from receiptlake.plans import catalogue as C
+from receiptlake.plans import erasure as E
 from receiptlake.plans import histories as H
 from receiptlake.plans import incremental as I
 from receiptlake.plans import load as L
+from receiptlake.plans import members as M
 from receiptlake.plans import reports as R
 from receiptlake.plans import validation as V
 from receiptlake.session import prepare, storage_root
 from receiptlake.sources.exports import read_exports
-from receiptlake.sources.store import TableStore, bucket_count, fingerprint
+from receiptlake.sources.store import TableStore, bucket_count, fingerprint, new_run_id, write_table
 from receiptlake.streaming import ingest as S
 
 # Bumped whenever the normalisation rules change, so earlier loads are not reused.
@@ -251,6 +254,34 @@ points_award_latency = _report(R.points_award_latency)
 member_signup_cohorts = _report(R.member_signup_cohorts)
 
 
+brand_affinity = _report(C.brand_affinity)
+recover_item_brands = _report(C.recover_item_brands)
+
+
+def brand_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The resolved brand (group_id) of every loaded brand_id, as a stored table made once per load."""
+    loads, load_id = committed_run(spark, source_dir)
+    store = TableStore(spark, f"{loads.root}/brand_groups")
+    run_id = store.latest(load_id)
+    if run_id is None:
+        run_id = new_run_id()
+        groups = C.brand_groups(loads.read(load_id, "brands"))
+        write_table(groups, store.table_path(run_id, "brand_groups"))
+        store.commit(run_id, load_id, {"brand_groups": store.read(run_id, "brand_groups").count()})
+    return store.read(run_id, "brand_groups")
+
+
+def resolved_brand_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts, units and spend per real brand, catalogue entries for one brand taken together."""
+    return C.resolved_brand_totals(loaded_tables(spark, source_dir), brand_groups(spark, source_dir))
+
+
+def spend_by_member_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts, members and spend per scan month and the state members had when scanning."""
+    states = M.member_states(_survivors(spark, source_dir, "users"))
+    return M.spend_by_member_state(loaded_tables(spark, source_dir).receipts, states)
+
+
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaded_tables(spark, source_dir)
     return P.profile_nulls({"users": t.users, "brands": t.brands, "receipts": t.receipts, "items": t.items})
@@ -381,3 +412,27 @@ def upsert_receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = parsed_lines(spark, source_dir, "receipts")
     store = TableStore(spark, f"{store_for(spark, source_dir).root}/current/v{LOAD_RULES_VERSION}")
     return I.merged_receipts(store, I.merge_receipts(lines, store, _buckets(spark, source_dir)))
+
+
+def member_points_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every points award in order per member with the running total, from current receipt versions."""
+    return M.member_points_ledger(upsert_receipts_latest(spark, source_dir))
+
+
+def erase_members(spark: SparkSession, source_dir: str, user_ids: list[str] | None = None) -> DataFrame:
+    """Load all exports into tables of this job's own and erase members from them, by default all inactive ones.
+
+    Rows erased and left per table.  The tables stay under ``erasures`` in the
+    source's store, where incremental loads can go on without the members.
+    """
+    prepare(spark)
+    store = TableStore(spark, f"{store_for(spark, source_dir).root}/erasures/{new_run_id()}")
+    I.incremental_load(read_exports(spark, source_dir), store, buckets=_buckets(spark, source_dir))
+    before = store.counts(store.latest())
+    if user_ids is None:
+        members = store.read(store.latest(), "users").where("not active")
+    else:
+        members = spark.createDataFrame([(i,) for i in user_ids], "user_id string")
+    for run_id in E.erase_members(store, members):
+        store.remove_own_run(run_id)
+    return E.erased_rows(store, before)

@@ -34,12 +34,13 @@ from receiptlake import schemas
 from receiptlake.operators import normalize as N
 from receiptlake.plans import load as L
 from receiptlake.sources.exports import ExportLines
-from receiptlake.sources.store import TableStore, new_run_id, remove_own_folder, write_table
+from receiptlake.sources.store import TableStore, exists, new_run_id, remove_own_folder, write_table
 
 STATE = "_state"
 #: Runs that may add to one another before everything is written anew.
 MAX_SEGMENTS = 30
 _FILES = "collection string, export_file string"
+_ERASED = "digest string"
 
 
 def _state_path(store: TableStore, run_id: str, name: str) -> str:
@@ -56,6 +57,27 @@ def loaded_files(store: TableStore, run_id: str) -> DataFrame:
     return _state(store, store.segments(run_id), "loaded_files", _FILES)
 
 
+def erased_ids(store: TableStore, run_id: str) -> DataFrame | None:
+    """Digests of ids that were erased from the tables of ``run_id`` and must not come back."""
+    runs = [r for r in store.segments(run_id) if exists(store.spark, _state_path(store, r, "erased"))]
+    return _state(store, runs, "erased", _ERASED) if runs else None
+
+
+def without_erased(lines: DataFrame, erased: DataFrame, *ids: str) -> DataFrame:
+    """``lines`` except those with an erased id in one of the columns ``ids`` or, where it is kept, in their text.
+
+    A text may be no valid document, so it is not parsed: ids are looked for
+    between its quotation marks and among its words.
+    """
+    quoted = F.split("body", r'["\\]')
+    words = F.regexp_extract_all("body", F.lit(r"\w+"), F.lit(0))
+    none = F.array().cast("array<string>")
+    held = F.concat(F.array(*[F.col(c) for c in ids]), F.coalesce(quoted, none), F.coalesce(words, none)) if ids else F.concat(quoted, words)
+    place = ["export_file", "line_no"]
+    found = lines.select(*place, F.explode(F.array_distinct(held)).alias("id")).select(*place, F.sha2("id", 256).alias("digest"))
+    return lines.join(found.join(erased, "digest", "left_semi").select(*place).distinct(), place, "left_anti")
+
+
 def _new_files(exports: ExportLines, loaded: DataFrame | None, until_file: str | None) -> DataFrame:
     parts = [exports.of(c).select(F.lit(c).alias("collection"), "export_file").distinct() for c in schemas.COLLECTIONS]
     files = reduce(DataFrame.unionByName, parts)
@@ -94,6 +116,10 @@ def incremental_load(
     run_id = new_run_id()
     files = _kept(files, store, run_id, "new_files")
     lines = L.write_lines(_of_files(exports, files), store, run_id)
+    erased = erased_ids(store, prev) if prev else None
+    if erased is not None:
+        lines["users"] = without_erased(lines["users"], erased, "user_id")
+        lines["receipts"] = without_erased(lines["receipts"], erased, "user_id", "receipt_id")
     first = {c: L._first_rows(lines[c], c, stored=True) for c in schemas.COLLECTIONS}
     rejects, dropped = L.line_rejects(lines, stored=True), L._dropped(lines["receipts"], stored=True)
 
@@ -116,6 +142,8 @@ def incremental_load(
     # State first: the tables are derived from it, read back from storage.
     first = {c: _kept(first[c], store, run_id, f"first_{c}") for c in schemas.COLLECTIONS}
     _kept(files, store, run_id, "loaded_files")
+    if erased is not None and not runs:
+        _kept(erased, store, run_id, "erased")
     counts = L.write_outputs(store, run_id, L.assemble(first, rejects, dropped), buckets)
     if runs:
         before = store.counts(prev)
@@ -126,6 +154,13 @@ def incremental_load(
     return _table_counts(spark, counts)
 
 
+def first_rows(store: TableStore, run_id: str, collection: str) -> DataFrame:
+    """The first row per id behind the tables of ``run_id``, with its quarantine flag."""
+    no_lines = ExportLines(*[store.spark.createDataFrame([], schemas.EXPORT_LINE_SCHEMA)] * 3)
+    schema = L._first_rows(N.classified(no_lines, collection), collection, stored=True).schema
+    return _state(store, store.segments(run_id), f"first_{collection}", schema)
+
+
 def _kept(df: DataFrame, store: TableStore, run_id: str, name: str) -> DataFrame:
     """Write ``df`` to the run's state and read it back."""
     write_table(df, _state_path(store, run_id, name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results, whatever the cluster sets.
 REQUIRED_CONF = {
@@ -55,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write: the checkpoint folder, else the warehouse."""
     return (checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    For tables that are built up step by step: losing an executor costs reading
+    the files again, not the steps behind them.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()

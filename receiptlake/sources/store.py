@@ -177,6 +177,12 @@ class TableStore:
             _RUN_FACTS[key] = found
         return found
 
+    def remove_own_run(self, run_id: str) -> None:
+        """Delete a run the caller wrote earlier in the same job, and its entries in the catalog."""
+        for table in BUCKETED:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(run_id, table)}")
+        remove_own_folder(self.spark, self.run_path(run_id))
+
     def read(self, run_id: str, table: str) -> DataFrame:
         """A table as of ``run_id``."""
         parts = [self._read_segment(r, table) for r in self.segments(run_id)]
