@@ -27,6 +27,7 @@ from receiptlake.plans import incremental as I
 from receiptlake.plans import load as L
 from receiptlake.plans import members as M
 from receiptlake.plans import reports as R
+from receiptlake.plans import scans
 from receiptlake.plans import validation as V
 from receiptlake.session import prepare, storage_root
 from receiptlake.sources.exports import read_exports
@@ -256,6 +257,9 @@ member_signup_cohorts = _report(R.member_signup_cohorts)
 
 brand_affinity = _report(C.brand_affinity)
 recover_item_brands = _report(C.recover_item_brands)
+repeated_receipt_scans = _report(scans.repeated_receipt_scans)
+barcode_price_outliers = _report(scans.barcode_price_outliers)
+member_scan_sessions = _report(scans.member_scan_sessions)
 
 
 def brand_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,7 +357,7 @@ def nightly_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Bumped whenever a streaming job's logic or output layout changes: a stream's
 # checkpoint and outputs belong to one version of its query.
-STREAM_VERSION = "2"
+STREAM_VERSION = "3"
 
 
 def _stream_out(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -67,8 +67,9 @@ def land_jsonl(spark: SparkSession, path: str) -> DataFrame:
     consecutive row ids, so the line number is the split's offset (the line
     count of earlier splits of the same file, a prefix sum over the small
     per-split table) plus the row's index within its split.  No task ever
-    holds a whole file.  ``line_id`` is assigned here and should be
-    persisted with the landed rows.
+    holds a whole file.  ``line_id`` is a 64-bit hash of file and line number,
+    so lines landed on different days have different ids, and a file landed
+    again has the same ones.
     """
     prepare(spark)
     raw = spark.read.option("lineSep", "\n").text(path).select(
@@ -83,12 +84,11 @@ def land_jsonl(spark: SparkSession, path: str) -> DataFrame:
     )
     earlier = Window.partitionBy("export_file").orderBy("_split")
     splits = splits.withColumn("_offset", F.sum("_n").over(earlier) - F.col("_n"))
-    return raw.join(splits, ["export_file", "_split"]).select(
-        F.col("_row").alias("line_id"),
-        "export_file",
-        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
-        "exported_at",
-        "body",
+    line_no = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return (
+        raw.join(splits, ["export_file", "_split"])
+        .withColumn("line_no", line_no)
+        .select(F.xxhash64("export_file", "line_no").alias("line_id"), "export_file", "line_no", "exported_at", "body")
     )
 
 

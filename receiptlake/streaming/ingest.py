@@ -5,9 +5,10 @@ classification and normalisation are the same stateless expressions the
 batch loaders use.  Where a result keeps only the first line per id, a
 streaming aggregation keeps, per id in the state store, the earliest line
 in source order (with the few fields the result needs) and the time of the
-id's latest micro-batch; the micro-batch in which an id first appears emits
-it, later ones do not.  State and progress live in the query's checkpoint,
-and everything runs in the JVM.
+id's latest micro-batch; the micro-batch that brings an id's earliest line
+emits it.  Files can arrive out of order, so an id is emitted again if an
+earlier line comes later, and results take the earliest emission.  State and
+progress live in the query's checkpoint, and everything runs in the JVM.
 
 Outputs are written either by Parquet file sinks, whose commit log makes
 each micro-batch visible exactly once, or into one folder per micro-batch
@@ -26,11 +27,18 @@ from pyspark.sql import types as T
 from receiptlake import schemas
 from receiptlake.operators import constraints as C
 from receiptlake.operators import normalize as N
-from receiptlake.operators.brand_lines import brand_side
+from receiptlake.operators.brand_lines import item_brands
 from receiptlake.functions.values import month_label
 from receiptlake.session import prepare
+from receiptlake.sources.exports import spread
 from receiptlake.sources.store import _fs
 
+#: Bytes of files in a micro-batch, unless it is given in files.
+BATCH_BYTES = 64 << 30
+#: Bytes that one task reads of a large table.
+SPLIT_BYTES = 128 << 20
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """The file source watches folders; a table stored as one file is watched through a one-file glob."""
     fs, jpath = _fs(spark, path)
@@ -39,22 +47,22 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_line_stream(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, spread: bool = True
-) -> DataFrame:
+_PLACE = ("export_file", "line_no")
+
+
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, spread_small: bool = True) -> DataFrame:
     """Export lines of one landing table as a stream of new files.
 
-    A micro-batch of a few large files would be parsed by a few tasks; with
-    ``spread`` the raw lines are dealt round-robin to every core first, which
-    costs one shuffle of the raw text and is cheap next to parsing it.
+    A micro-batch of a few large files would be parsed by a few tasks.  So while
+    the table is too small to keep all cores busy, its raw lines are dealt to
+    every core first; a larger table is parsed where it is read.
     """
-    reader = spark.readStream.schema(schemas.EXPORT_LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(_stream_path(spark, path))
-    if spread:
-        lines = lines.repartition(spark.sparkContext.defaultParallelism)
-    return lines
+    size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    lines = spark.readStream.schema(schemas.EXPORT_LINE_SCHEMA).option(*size).parquet(_stream_path(spark, path))
+    cores = spark.sparkContext.defaultParallelism
+    fs, jpath = _fs(spark, path)
+    landed = fs.getContentSummary(jpath).getLength() if spread_small and fs.exists(jpath) else 0
+    return lines.repartition(cores) if spread_small and landed < cores * SPLIT_BYTES else lines
 
 
 def first_seen(rows: DataFrame, key: str) -> DataFrame:
@@ -64,7 +72,7 @@ def first_seen(rows: DataFrame, key: str) -> DataFrame:
     ``min(struct(export_file, line_no, arrived, payload...))`` and the latest
     arrival.  ``current_timestamp()`` is the micro-batch's own time (fixed
     in the offset log, so a replayed batch sees the same value).  Each
-    micro-batch outputs the keys it touched; :func:`new_keys` keeps those
+    micro-batch outputs the keys it touched; :func:`new_firsts` keeps those
     whose earliest row arrived in that same batch.  Rows are combined on the
     map side first, so a hot key costs one row per task per batch.
     """
@@ -76,18 +84,16 @@ def first_seen(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def new_keys(batch: DataFrame, key: str) -> DataFrame:
-    """Keys first seen in this micro-batch, with their earliest row's payload."""
-    return batch.where(F.col("_first._arrived") == F.col("_last")).select(key, "_first.*").drop(
-        "_arrived", "export_file", "line_no"
-    )
+def new_firsts(batch: DataFrame, key: str) -> DataFrame:
+    """Keys whose earliest row came in this micro-batch, with that row and its place in source order."""
+    return batch.where(F.col("_first._arrived") == F.col("_last")).select(key, "_first.*").drop("_arrived")
 
 
 def _emit_per_batch(df: DataFrame, key: str, out: str, name: str, shape) -> object:
-    """Start an update-mode query writing ``shape(new keys)`` of each micro-batch to its own folder."""
+    """Start an update-mode query writing ``shape(new first rows)`` of each micro-batch to its own folder."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        shape(new_keys(batch, key)).write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        shape(new_firsts(batch, key)).write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
 
     return (
         df.writeStream.outputMode("update")
@@ -128,10 +134,10 @@ def ingest_receipts(spark: SparkSession, line_path: str, out: str, files_per_bat
     exactly once.
     """
     prepare(spark)
-    lines = N.receipt_lines(read_line_stream(spark, line_path, files_per_batch))
+    lines = read_line_stream(spark, line_path, files_per_batch, spread_small=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = N.receipt_lines(spread(batch)).persist()
         try:
             rows = N.surviving(batch)
             outputs = {
@@ -162,7 +168,7 @@ def ingest_users(spark: SparkSession, line_path: str, out: str, files_per_batch:
     lines = N.user_lines(read_line_stream(spark, line_path, files_per_batch))
     rows = N.surviving(lines).select("export_file", "line_no", *schemas.USERS.fieldNames())
     members = _emit_per_batch(
-        first_seen(rows, "user_id"), "user_id", out, "users", lambda df: df.select(*schemas.USERS.fieldNames())
+        first_seen(rows, "user_id"), "user_id", out, "users", lambda df: df.select(*_PLACE, *schemas.USERS.fieldNames())
     )
     _run_all([members, _sink(N._rejects_of(lines), f"{out}/rejects", f"{out}/_checkpoints/rejects")])
 
@@ -190,28 +196,28 @@ def ingest_bad_items(spark: SparkSession, line_path: str, out: str, files_per_ba
         )
     ).cast("long")
     firsts = _receipt_firsts(spark, line_path, files_per_batch, [bad.alias("issue_count")])
-    query = _emit_per_batch(
-        firsts, "receipt_id", out, "bad_items", lambda df: df.where(F.col("issue_count") > 0).select("receipt_id", "issue_count")
-    )
+    # Receipts without a finding are kept too: they may replace a later line that had some.
+    query = _emit_per_batch(firsts, "receipt_id", out, "bad_items", lambda df: df.select(*_PLACE, "receipt_id", "issue_count"))
     _run_all([query])
 
 
 def ingest_brand_receipts(
     spark: SparkSession, line_path: str, brands: DataFrame, out: str, files_per_batch: int | None = None
 ) -> None:
-    """(brand name, purchase month, receipt) rows for each receipt id's first surviving line.
+    """Purchase month and brand names of each receipt id's first surviving line.
 
-    ``brands`` is the fixed brand table, joined (size-checked broadcast) to
-    the barcodes of each newly seen receipt inside the micro-batch.
+    ``brands`` is the fixed brand table, joined to the barcodes of each newly
+    seen receipt inside the micro-batch.
     """
     prepare(spark)
     barcodes = F.transform(_loadable_items(), lambda x: x["barcode"]).alias("barcodes")
     firsts = _receipt_firsts(spark, line_path, files_per_batch, [month_label(F.col("purchase_date")).alias("month"), barcodes])
-    side = brand_side(brands)
+    names = brands.select("barcode", "name").distinct()
 
     def shape(df: DataFrame) -> DataFrame:
-        codes = df.select("receipt_id", "month", F.explode("barcodes").alias("barcode")).where(F.col("barcode").isNotNull())
-        return codes.join(side, "barcode").select(F.col("name").alias("brand_name"), "month", "receipt_id").distinct()
+        codes = df.select("receipt_id", F.explode(F.array_distinct("barcodes")).alias("barcode"))
+        held = item_brands(codes, names, ("receipt_id",)).groupBy("receipt_id").agg(F.collect_set(F.struct("name")).alias("names"))
+        return df.join(held, "receipt_id", "left").select(*_PLACE, "receipt_id", "month", "names")
 
     _run_all([_emit_per_batch(firsts, "receipt_id", out, "brand_receipts", shape)])
 
@@ -228,21 +234,23 @@ def receipts_result(spark: SparkSession, out: str) -> DataFrame:
     return _read(spark, f"{out}/receipts", schema).select(*schema.fieldNames())
 
 
+def _earliest(spark: SparkSession, path: str, key: str, columns: str) -> DataFrame:
+    """The earliest emission per ``key``."""
+    rows = spark.read.schema(f"export_file string, line_no int, {columns}").parquet(path)
+    return N.first_per_key(rows, key, rows.columns)
+
+
 def users_result(spark: SparkSession, out: str) -> DataFrame:
-    return _read(spark, f"{out}/users", schemas.USERS).select(*schemas.USERS.fieldNames())
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.USERS.fields)
+    return _earliest(spark, f"{out}/users", "user_id", columns).select(*schemas.USERS.fieldNames())
 
 
 def bad_items_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("receipt_id string, issue_count long").parquet(f"{out}/bad_items").select(
-        "receipt_id", "issue_count"
-    )
+    found = _earliest(spark, f"{out}/bad_items", "receipt_id", "receipt_id string, issue_count long")
+    return found.where("issue_count > 0").select("receipt_id", "issue_count")
 
 
 def brand_receipts_result(spark: SparkSession, out: str) -> DataFrame:
-    schema = "brand_name string, month string, receipt_id string"
-    return (
-        spark.read.schema(schema).parquet(f"{out}/brand_receipts")
-        .select("brand_name", "month", "receipt_id")
-        .groupBy("brand_name", "month")
-        .agg(F.count_distinct("receipt_id").alias("receipt_count"))
-    )
+    found = _earliest(spark, f"{out}/brand_receipts", "receipt_id", "receipt_id string, month string, names array<struct<name:string>>")
+    # One row per receipt is left, so receipts are counted without telling them apart.
+    return found.select(F.inline("names"), "month").groupBy(F.col("name").alias("brand_name"), "month").agg(F.count(F.lit(1)).alias("receipt_count"))

@@ -67,6 +67,33 @@ def test_user_stream_keeps_first_line_per_id(spark, waves):
     assert _rows(S.users_result(spark, sink)) == _rows(expected)
 
 
+def test_lines_that_arrive_late_win_if_they_come_first(spark, waves, scratch_dir):
+    source, root, out = waves
+    exports = read_exports(spark, source)
+    landings = {}
+    for collection in ("users", "receipts"):
+        lines, first, second, _ = out[collection]
+        landings[collection] = [(lines, second), (lines, first)]
+    brands = N.normalize_brands(exports)
+    runs = {
+        "users": lambda c: S.ingest_users(spark, f"{scratch_dir}/{c}", f"{scratch_dir}/out"),
+        "receipts": lambda c: (
+            S.ingest_bad_items(spark, f"{scratch_dir}/{c}", f"{scratch_dir}/out"),
+            S.ingest_brand_receipts(spark, f"{scratch_dir}/{c}", brands, f"{scratch_dir}/out"),
+        ),
+    }
+    for collection, waves_of in landings.items():
+        for lines, files in waves_of:  # the later files come first
+            _write_wave(lines, files, f"{scratch_dir}/{collection}")
+            runs[collection](collection)
+    store = TableStore(spark, f"{scratch_dir}/store")
+    L.full_refresh_load(exports, store)
+    t = R.LoadedTables(**{name: store.read(store.latest(), name) for name in schemas.TABLES})
+    assert _rows(S.users_result(spark, f"{scratch_dir}/out")) == _rows(N.normalize_users(exports))
+    assert _rows(S.bad_items_result(spark, f"{scratch_dir}/out")) == _rows(R.bad_items_per_receipt(t))
+    assert _rows(S.brand_receipts_result(spark, f"{scratch_dir}/out")) == _rows(R.brand_monthly_receipts(t))
+
+
 def test_receipt_quality_and_brand_streams_match_batch(spark, waves, scratch_dir):
     source, root, out = waves
     lines, first, second, landing = out["receipts"]
