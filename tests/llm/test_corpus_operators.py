@@ -147,10 +147,16 @@ def test_benchmark_passages_match_brute_force(spark, documents, texts, nothing,
                         hit |= set(range(s, s + len(window)))
                         found.add(item)
         expected[k] = (len(words), len(hit), sorted(found))
-    for size in (decontaminate.ITEMS_BYTES, 300):  # one pass, several passes
+    near = []
+    for size in (decontaminate.ITEMS_BYTES, 300):  # one block of items, several blocks
         monkeypatch.setattr(decontaminate, "ITEMS_BYTES", size)
         found = by_id(decontaminate.judged(decontaminate.find_passages(documents, table)))
         assert {k: (r["n_words"], r["n_hit"], r["item_ids"]) for k, r in found.items()} == expected
+        near.append({k: r["near_item_ids"] for k, r in found.items()})
+        rows = [(None, texts[0]), (None, texts[0]), (1, texts[0]), (1, texts[1]), (1, None)]
+        unnamed = decontaminate.judged(decontaminate.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), table)).collect()
+        assert sorted(((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in unnamed)) == sorted((i or 0, *(expected[0][:2] if t else (0, 0))) for i, t in rows)
+    assert near[0] == near[1]
     assert found[15]["contaminated"] and not found[20]["contaminated"]
     assert found[7]["near_item_ids"] == ["3"]
     assert decontaminate.find_passages(nothing, table).count() == 0
