@@ -29,7 +29,7 @@ DIMENSIONS = 48
 CONTEXT = 2
 HIDDEN = 32
 #: Bytes and texts turned into vectors at a time.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 CHUNK_TEXTS = 1024
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
