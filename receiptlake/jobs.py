@@ -27,7 +27,7 @@ from receiptlake.plans import incremental as I
 from receiptlake.plans import load as L
 from receiptlake.plans import members as M
 from receiptlake.plans import reports as R
-from receiptlake.plans import scans
+from receiptlake.plans import running_totals, scans
 from receiptlake.plans import validation as V
 from receiptlake.session import prepare, storage_root
 from receiptlake.sources.exports import read_exports
@@ -418,6 +418,14 @@ def upsert_receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.merged_receipts(store, I.merge_receipts(lines, store, _buckets(spark, source_dir)))
 
 
+def brand_totals_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals per brand name and receipt status, kept current by adding newer receipt versions and taking out those they replace."""
+    loads, load_id = committed_run(spark, source_dir)
+    store = TableStore(spark, f"{loads.root}/brand_totals/v{LOAD_RULES_VERSION}")
+    run_id = running_totals.update_brand_totals(parsed_lines(spark, source_dir, "receipts"), loads.read(load_id, "brands"), store)
+    return running_totals.brand_totals(store, run_id)
+
+
 def member_points_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every points award in order per member with the running total, from current receipt versions."""
     return M.member_points_ledger(upsert_receipts_latest(spark, source_dir))
