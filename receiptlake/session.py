@@ -53,8 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for tables the jobs write: the checkpoint folder, else the warehouse."""
-    return (checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    """Shared folder for tables the jobs write: the checkpoint folder, else the warehouse.
+
+    On a cluster the warehouse must not be a local folder, as every machine
+    would write to its own.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    if not checkpoint_root(spark) and root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share: the warehouse is a local one")
+    return root.rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
