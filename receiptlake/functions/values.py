@@ -16,6 +16,11 @@ def rtrim_blank(value: Column) -> Column:
     return F.rtrim(value) == ""
 
 
+def utc_day(time: Column) -> Column:
+    """Date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def month_label(day: Column) -> Column:
     """Calendar month of a date as 'yyyy-MM'; NULL for a NULL date."""
     return F.date_format(day, "yyyy-MM")

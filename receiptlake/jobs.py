@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlake import schemas
+from receiptlake.functions.values import utc_day
 from receiptlake.operators import normalize as N
 from receiptlake.operators import profiling as P
 from receiptlake.plans import catalogue as C
 from receiptlake.plans import erasure as E
+from receiptlake.plans import extracts
 from receiptlake.plans import histories as H
 from receiptlake.plans import incremental as I
 from receiptlake.plans import load as L
 from receiptlake.plans import members as M
 from receiptlake.plans import reports as R
-from receiptlake.plans import running_totals, scans
+from receiptlake.plans import offers, running_totals, scans
 from receiptlake.plans import validation as V
 from receiptlake.session import prepare, storage_root
 from receiptlake.sources.exports import read_exports
@@ -190,6 +192,12 @@ def receipt_status_transitions(spark: SparkSession, source_dir: str) -> DataFram
     return H.receipt_status_transitions(_survivors(spark, source_dir, "receipts"))
 
 
+def monthly_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Figures of every scan month as they stood at each month end."""
+    newest = parsed_lines(spark, source_dir, "receipts").agg(F.max(utc_day(F.col("exported_at")))).first()[0]
+    return H.monthly_restatements(_survivors(spark, source_dir, "receipts"), newest)
+
+
 def member_profile_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members whose re-exported lines disagree on state or role, with first and latest values."""
     return H.member_profile_changes(_survivors(spark, source_dir, "users"))
@@ -256,6 +264,7 @@ member_signup_cohorts = _report(R.member_signup_cohorts)
 
 
 brand_affinity = _report(C.brand_affinity)
+member_brand_offers = _report(offers.member_brand_offers)
 recover_item_brands = _report(C.recover_item_brands)
 repeated_receipt_scans = _report(scans.repeated_receipt_scans)
 barcode_price_outliers = _report(scans.barcode_price_outliers)
@@ -280,6 +289,13 @@ def resolved_brand_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.resolved_brand_totals(loaded_tables(spark, source_dir), brand_groups(spark, source_dir))
 
 
+def maker_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the purchase lines of every brand maker as a data set of its own, in place of the last; totals per maker."""
+    loads, load_id = committed_run(spark, source_dir)
+    store = TableStore(spark, f"{loads.root}/maker_extracts")
+    return extracts.extract_totals(store, extracts.write_extracts(loaded_tables(spark, source_dir), store, load_id))
+
+
 def spend_by_member_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts, members and spend per scan month and the state members had when scanning."""
     states = M.member_states(_survivors(spark, source_dir, "users"))

@@ -89,26 +89,32 @@ def resolved_brand_totals(t: LoadedTables, groups: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- brands bought together
 
 
+def pairs_within(rows: DataFrame, group: str, columns: tuple[str, ...], paired_rows: int = PAIRED_NAMES) -> DataFrame:
+    """Every two rows of a group side by side, in both orders: ``columns`` with the endings _a and _b.
+
+    The rows of a very large group are dealt to blocks by their first
+    column, and each row is compared with one block at a time, so its pairs
+    are spread over many tasks.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / paired_rows).cast("int").alias("blocks"))
+    rows = rows.join(sizes, group)
+    left = rows.select(group, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), *[F.col(c).alias(f"{c}_a") for c in columns])
+    right = rows.select(group, F.pmod(F.xxhash64(columns[0]), F.col("blocks")).cast("int").alias("block"), *[F.col(c).alias(f"{c}_b") for c in columns])
+    return left.join(right, [group, "block"])
+
+
 def brand_affinity(t: LoadedTables, paired_names: int = PAIRED_NAMES) -> DataFrame:
     """Pairs of brand names bought on one receipt through different items, with their lift.
 
     Lift is how often the two are together over how often they would be by
     chance.  Items are combined per receipt and name before names are paired.
-    The names of a receipt with very many are dealt to blocks, and each
-    name is compared with one block at a time, so its pairs are spread over
-    many tasks.
     """
     names = t.brands.where("name is not null").select("barcode", "name").distinct()
     carried = item_brands(t.items, names, ("receipt_id", "item_id"))
-    held = carried.groupBy("receipt_id", "name").agg(F.count(F.lit(1)).alias("n"), F.min("item_id").alias("item"))
-    sizes = held.groupBy("receipt_id").agg(F.ceil(F.count(F.lit(1)) / paired_names).cast("int").alias("blocks")).where("receipt_id is not null")
-    held = held.join(sizes, "receipt_id")
-
-    left = held.select("receipt_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), *[F.col(c).alias(f"{c}_a") for c in ("name", "n", "item")])
-    right = held.select("receipt_id", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int").alias("block"), *[F.col(c).alias(f"{c}_b") for c in ("name", "n", "item")])
+    held = carried.where("receipt_id is not null").groupBy("receipt_id", "name").agg(F.count(F.lit(1)).alias("n"), F.min("item_id").alias("item"))
     one_item = (F.col("n_a") == 1) & (F.col("n_b") == 1) & (F.col("item_a") == F.col("item_b"))
     together = (
-        left.join(right, ["receipt_id", "block"]).where((F.col("name_a") < F.col("name_b")) & ~one_item)
+        pairs_within(held, "receipt_id", ("name", "n", "item"), paired_names).where((F.col("name_a") < F.col("name_b")) & ~one_item)
         .groupBy(F.col("name_a").alias("brand_a"), F.col("name_b").alias("brand_b")).agg(F.count(F.lit(1)).alias("receipts_together"))
     )
     single = held.groupBy("name").agg(F.count(F.lit(1)).alias("n"))

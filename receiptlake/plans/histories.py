@@ -1,14 +1,17 @@
-"""What re-exported lines say about how receipts and members change.
+"""What re-exported lines say about how receipts, members and monthly figures change.
 
-Both reports read every surviving line, before deduplication keeps one per id.
+All reports read every surviving line, before deduplication keeps one per id.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptlake.functions.values import month_label, status_key
+from receiptlake.functions.amounts import amount_total, as_double, combined_total
+from receiptlake.functions.values import month_label, status_key, utc_day
 
 WAITING = ("SUBMITTED", "PENDING")
 FINAL = ("FINISHED", "ACCEPTED", "REJECTED", "FLAGGED")
@@ -111,3 +114,31 @@ def member_profile_changes(user_lines: DataFrame) -> DataFrame:
         F.col("first.role").alias("first_role"), F.col("latest.role").alias("latest_role"),
         "state_count", "role_count",
     )
+
+
+def monthly_restatements(receipt_lines: DataFrame, last_close: dt.date) -> DataFrame:
+    """Figures of every scan month as they stood at each month end, up to the month of ``last_close``.
+
+    At a month end only the lines exported by then are known, and each receipt
+    counts through the newest of its known versions.  A version stays in force
+    from one month end to another, so receipts are added up per scan month
+    and such a span.  Those sums are few at any size of the input, and only
+    they are repeated for the month ends within their span.
+    """
+    month = F.trunc(utc_day(F.col("exported_at")), "MM")
+    version = F.struct("modify_ms", "export_file", "line_no", "scanned_date", "status", "total_spent")
+    newest = receipt_lines.where("receipt_id is not null").groupBy("receipt_id", month.alias("since")).agg(F.max(version).alias("version"))
+    months = Window.partitionBy("receipt_id").orderBy("since")
+    known = newest.select(
+        F.max("version").over(months).alias("version"), "since",
+        F.coalesce(F.add_months(F.lead("since").over(months), -1), F.trunc(F.lit(last_close), "MM")).alias("until"),
+    ).select("version.*", "since", "until")
+    spans = known.groupBy(month_label(F.col("scanned_date")).alias("scan_month"), "since", "until").agg(
+        F.count(F.lit(1)).alias("n"), amount_total("total_spent").alias("spent"), F.count_if(status_key(F.col("status")).isin(*WAITING)).alias("open")
+    )
+    closes = spans.withColumn("close", F.explode(F.sequence("since", "until", F.expr("interval 1 month"))))
+    return (
+        closes.groupBy("scan_month", month_label(F.col("close")).alias("close_month"))
+        .agg(F.sum("n").alias("receipt_count"), combined_total("spent").alias("spent"), F.sum("open").alias("open_count"))
+        .select("scan_month", "close_month", "receipt_count", as_double(F.col("spent")).alias("total_spent"), "open_count")
+    )

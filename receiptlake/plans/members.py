@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlake.functions.amounts import added, amount_total, as_double, combined_total
-from receiptlake.functions.values import month_label
-
-_DAY_MICROS = 86_400_000_000
+from receiptlake.functions.values import month_label, utc_day
 
 
 def member_states(user_lines: DataFrame) -> DataFrame:
@@ -20,10 +18,9 @@ def member_states(user_lines: DataFrame) -> DataFrame:
     per day at most.
     """
     state = F.trim(F.upper("state"))
-    day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / _DAY_MICROS).cast("int"))
     line = F.struct("export_file", "line_no", state.alias("state"))
     lines = user_lines.where(F.col("user_id").isNotNull() & (state != ""))
-    daily = lines.groupBy("user_id", day.alias("day")).agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    daily = lines.groupBy("user_id", utc_day(F.col("exported_at")).alias("day")).agg(F.min(line).alias("first"), F.max(line).alias("last"))
     return daily.groupBy("user_id").agg(
         F.collect_list(F.struct("day", "last")).alias("days"), F.min("first").alias("first"), F.max("last").alias("last")
     )
