@@ -126,7 +126,7 @@ def matching_blocks(blocks: DataFrame, templates: DataFrame, step: int) -> DataF
 
 
 def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """License findings of every row of ``documents`` (doc_id, text); doc_id is expected to be unique.
+    """License findings of every row of ``documents`` (doc_id, text); rows without a doc_id or with the same one stay apart.
 
     Returns n_words; ``places``, the word numbers where a phrase begins;
     ``base_labels`` of those phrases; ``notices``, the matching stretches
@@ -146,6 +146,7 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     blocks = F.filter(blocks, lambda block: F.arrays_overlap(block["found"], _among(rare)))
     scanned = checkpointed(worded.select(
         "doc_id",
+        F.monotonically_increasing_id().alias("row_id"),  # stays as it is written here
         F.size("words").cast("long").alias("n_words"),
         _phrase_starts(F.col("words")).alias("places"),
         F.transform(_phrase_starts(F.col("words")), lambda i: F.get("words", i)).alias("firsts"),
@@ -153,14 +154,14 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     ))
     by_first = F.create_map(*[F.lit(x) for phrase, label in PHRASES.items() for x in (phrase.split()[0], label)])
     numbers = F.transform("found", lambda w: (F.array_position(_among(ordered), w) - 1).cast("int"))
-    read = scanned.select("doc_id", F.explode("blocks").alias("block")).select("doc_id", "block.*").select("doc_id", "at", numbers.alias("numbers"))
+    read = scanned.select("row_id", F.explode("blocks").alias("block")).select("row_id", "block.*").select("row_id", "at", numbers.alias("numbers"))
     tokens = F.array_sort(F.array_distinct(F.filter("numbers", lambda k: k >= 0)))
     notices = matching_blocks(read.withColumn("tokens", tokens), known, step)
-    notices = notices.groupBy("doc_id").agg(F.collect_set(F.struct("label", "contained", "place")).alias("notices"))
+    notices = notices.groupBy("row_id").agg(F.collect_set(F.struct("label", "contained", "place")).alias("notices"))
     base = F.array_sort(F.array_distinct(F.transform("firsts", lambda w: by_first[w])))
     found = F.coalesce("notices", F.array().cast(notices.schema["notices"].dataType))
     return (
-        scanned.join(notices, "doc_id", "left")
+        scanned.join(notices, "row_id", "left")
         .select("doc_id", "n_words", "places", base.alias("base_labels"), found.alias("notices"))
         .withColumn("labels", F.array_sort(F.array_union("base_labels", F.transform("notices", lambda n: n["label"]))))
         .withColumn("score", F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda n: n["contained"])), F.lit(0.0))))

@@ -99,9 +99,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     original vectors in double precision; ties go to the smaller vec_id.  A
     query is never its own neighbour.  Vectors that are null, zero or hold null
     or non-finite components take no part; vectors of different lengths are not
-    compared.  Queries are sent to the tasks in blocks of bounded size.
+    compared.  Of several queries with one vec_id the smallest vector is asked.  Queries are sent to the tasks in blocks of bounded size.
     """
-    queries = usable(queries.select("vec_id", "embedding"))
+    queries = usable(queries.select("vec_id", "embedding")).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
     found = None
     for block in range(blocks):

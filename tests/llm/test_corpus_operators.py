@@ -185,6 +185,22 @@ def test_license_notices_are_found_across_lines_and_not_in_scattered_words(spark
     assert {(*found[k]["labels"], found[k]["score"]) for k in range(len(around), len(found))} == {(0.0,)}
 
 
+def test_license_findings_stay_with_their_row(spark):
+    notice = licenses.TEMPLATES[0][1]
+    alone = licenses.scan_licenses(spark.createDataFrame([(1, notice)], "doc_id long, text string")).first()
+    rows = spark.createDataFrame([(None, notice), (None, "no notice here"), (7, "nor here"), (7, notice), (7, notice), (8, None)], "doc_id long, text string")
+    found = Counter((r.doc_id, r.n_words, tuple(r.labels), r.score) for r in licenses.scan_licenses(rows).collect())
+    held = (alone.n_words, tuple(alone.labels), alone.score)
+    assert held[1] and found == Counter({(None, *held): 1, (None, 3, (), 0.0): 1, (7, 2, (), 0.0): 1, (7, *held): 2, (8, 0, (), 0.0): 1})
+
+
+def test_a_repeated_query_is_answered_once(spark):
+    vectors = [(k, [float(k), 1.0]) for k in range(1, 30)] + [(0, [0.5, 1.0]), (0, [0.5, 1.0]), (0, [9.0, 1.0])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(k, k, k - 0.5) for k in range(1, 11)]
+
+
 def test_set_similarity_join_matches_brute_force(spark):
     rng = random.Random(3)
     vocabulary = [f"w{k}" for k in range(30)]
