@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +14,7 @@ from receiptlake.plans.catalogue import pairs_within
 from receiptlake.plans.reports import LoadedTables
 from receiptlake.session import checkpointed
 
-#: The likeness of up to so many names to each other is sent to every task: 16 bytes for each two, 144 MB at most.
+#: The likeness of up to so many names to each other is sent to every task: 8 bytes for each two, 72 MB at most.
 BROADCAST_NAMES = 3000
 #: Purchases (a member and a name) that one task compares with all other names.
 PURCHASES_PER_TASK = 50_000
@@ -40,13 +44,48 @@ def _likeness(bought: DataFrame) -> DataFrame:
     return listed.select("name_id", F.col("near.other").alias("others"), F.col("near.likeness").alias("likeness"))
 
 
+def _best_scores(bought: DataFrame, likeness: DataFrame, k: int) -> DataFrame:
+    """(user_id, name_id, score): every member's ``k`` highest scores above 0, and those that equal the last of them.
+
+    Each member's scores are the sum of a few rows of one matrix, the likeness
+    of all names, so a score that is not among the best never becomes a row.
+    """
+    rows = likeness.toArrow()
+    ids, others, values = (rows[c].combine_chunks() for c in likeness.columns)
+    known = np.sort(ids.to_numpy())
+    matrix = np.zeros((len(known), len(known)))
+    row = np.repeat(np.searchsorted(known, ids.to_numpy()), others.value_lengths().to_numpy())
+    matrix[row, np.searchsorted(known, others.flatten().to_numpy())] = values.flatten().to_numpy()
+    shared = bought.sparkSession.sparkContext.broadcast((known, matrix))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, matrix = shared.value
+        for batch in batches:
+            found = []
+            for names in batch["names"]:
+                scores = matrix[np.searchsorted(known, names)].sum(axis=0)
+                best = np.flatnonzero(scores > 0)
+                if len(best) > k:
+                    last, lower = np.inf, np.partition(scores[best], -k)[-k]
+                    while lower < last:
+                        last = lower
+                        lower = scores[best].min(where=scores[best] > last - SAME_SCORE, initial=last)
+                    best = best[scores[best] >= last]
+                found.append((best, scores[best]))
+            users = np.repeat(batch["user_id"].to_numpy(), [len(best) for best, _ in found])
+            yield pd.DataFrame({"user_id": users, "name_id": known[np.concatenate([b for b, _ in found])], "score": np.concatenate([s for _, s in found])})
+
+    baskets = bought.groupBy("user_id").agg(F.collect_list("name_id").alias("names"))
+    return baskets.mapInPandas(score, "user_id string, name_id long, score double")
+
+
 def member_brand_offers(t: LoadedTables, k: int = 5, broadcast_names: int = BROADCAST_NAMES) -> DataFrame:
     """For each member the ``k`` brand names to offer next, best first.
 
     Two names are alike if the same members bought them; a name's score is its
     likeness to all that the member bought.  Purchases are dealt to tasks by
     member, and each task adds up its members' scores from the likeness of all
-    names, so scores are never shuffled.  Only a catalogue of more than
+    names, so only the best scores are shuffled.  Only a catalogue of more than
     ``broadcast_names`` names is joined by shuffle instead.
     """
     # Numbers that rise with the names: rows of a sorted table are numbered in its order.
@@ -59,14 +98,14 @@ def member_brand_offers(t: LoadedTables, k: int = 5, broadcast_names: int = BROA
 
     likeness = _likeness(bought)
     if names.count() <= broadcast_names:
-        likeness = F.broadcast(likeness)
         tasks = max(bought.sparkSession.sparkContext.defaultParallelism, bought.count() // PURCHASES_PER_TASK)
-        bought = bought.repartition(tasks, "user_id")
-    scores = (
-        bought.join(likeness, "name_id")
-        .select("user_id", F.inline(F.arrays_zip("others", "likeness")).alias("name_id", "likeness"))
-        .groupBy("user_id", "name_id").agg(F.sum("likeness").alias("score")).where("score > 0")
-    )
+        scores = _best_scores(bought.repartition(tasks, "user_id"), likeness, k)
+    else:
+        scores = (
+            bought.join(likeness, "name_id")
+            .select("user_id", F.inline(F.arrays_zip("others", "likeness")).alias("name_id", "likeness"))
+            .groupBy("user_id", "name_id").agg(F.sum("likeness").alias("score")).where("score > 0")
+        )
 
     # Equal scores share the place of the first of them, and go by name.
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "name_id")

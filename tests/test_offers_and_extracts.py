@@ -57,6 +57,18 @@ def test_offers_match_a_comparison_of_all_names(spark, broadcast_names):
     assert len(expected) > 40
 
 
+def test_only_the_best_scores_become_rows(spark):
+    near = [float("-inf"), 0.1, 0.2, 0.3, 0.4, 0.5, 0.7 - 1e-10, 0.7, 0.8, 0.9]
+    likeness = spark.createDataFrame([(0, list(range(10)), near), *[(i, [i], [float("-inf")]) for i in range(1, 10)]], "name_id long, others array<long>, likeness array<double>")
+    bought = spark.createDataFrame([("a", 0), ("b", 0), ("b", 9), ("c", 5)], "user_id string, name_id long")
+    found = offers._best_scores(bought, likeness, 3).collect()
+    assert sorted((r.user_id, r.name_id) for r in found) == [("a", 6), ("a", 7), ("a", 8), ("a", 9), ("b", 6), ("b", 7), ("b", 8)]
+
+
+def test_no_purchases_no_offers(spark):
+    assert offers.member_brand_offers(_tables(spark, [("1", "x", None)], [("r1", "member-1")], [("r1", "9", 1.0, 1)])).count() == 0
+
+
 def test_a_maker_gets_each_line_once_and_no_member(spark, scratch_dir):
     brands = [("1", "x", "007"), ("1", "y", "007"), ("1", "z", "a/b=c"), ("2", "x", "007"), ("3", "x", " "), ("3", "x", None), ("4", "x", "idle"), (None, "x", "007")]
     items = [("r1", "1", 2.0, 2), ("r1", "2", 1.5, 1), ("r2", "1", None, 3), ("r2", "3", 9.0, 1), ("r2", None, 9.0, 1), ("r2", "9", 9.0, 1)]
