@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from receiptlake.operators import normalize as N
-from receiptlake.sources import land_jsonl
+from receiptlake.sources import land_jsonl, read_exports
 from receiptlake.sources.exports import ExportLines, classify_lines
 from tests import rules_model as M
+from tests.conftest import write_exports
 from tests.test_normalize import USERS
 
 
@@ -46,3 +47,21 @@ def test_landed_lines_classify_like_the_model(spark, scratch_dir):
     empty = lines.where(F.lit(False))
     users = N.normalize_users(ExportLines(users=lines, brands=empty, receipts=empty))
     assert {r.user_id for r in users.collect()} == {"u1", "u2", "u3"}
+
+
+def test_lines_of_one_row_group_are_parsed_by_many_tasks(spark, scratch_dir):
+    # A made-up table whose only row group lies in one of many splits of its file.
+    write_exports(spark, scratch_dir, receipts=[f"line {i}" for i in range(2000)])
+    path = f"{scratch_dir}/receipt_exports.parquet"
+    spark.read.parquet(path).coalesce(1).write.parquet(f"{scratch_dir}/one/receipt_exports.parquet")
+    for table in ("user_exports", "brand_exports"):
+        spark.read.parquet(f"{scratch_dir}/{table}.parquet").write.parquet(f"{scratch_dir}/one/{table}.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = read_exports(spark, f"{scratch_dir}/one").receipts
+        tasks = lines.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(r["count"] for r in tasks) == 2000
+    assert max(r["count"] for r in tasks) < 500
