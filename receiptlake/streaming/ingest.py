@@ -30,13 +30,13 @@ from receiptlake.operators import normalize as N
 from receiptlake.operators.brand_lines import item_brands
 from receiptlake.functions.values import month_label
 from receiptlake.session import prepare
-from receiptlake.sources.exports import spread
+from receiptlake.sources.exports import LINE_PLACE, spread
 from receiptlake.sources.store import _fs
 
 #: Bytes of files in a micro-batch, unless it is given in files.
 BATCH_BYTES = 64 << 30
-#: Bytes that one task reads of a large table.
-SPLIT_BYTES = 128 << 20
+#: Bytes of files whose lines one task parses.
+TASK_BYTES = 32 << 20
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -50,19 +50,22 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 _PLACE = ("export_file", "line_no")
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, spread_small: bool = True) -> DataFrame:
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, dealt: bool = True) -> DataFrame:
     """Export lines of one landing table as a stream of new files.
 
-    A micro-batch of a few large files would be parsed by a few tasks.  So while
-    the table is too small to keep all cores busy, its raw lines are dealt to
-    every core first; a larger table is parsed where it is read.
+    A Parquet row group is read by one task, so a micro-batch of a few large
+    files would be parsed by a few tasks.  Unless the caller does so for each
+    micro-batch, raw lines are ``dealt`` to tasks by their place first, to more
+    of them the more bytes have landed.
     """
     size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     lines = spark.readStream.schema(schemas.EXPORT_LINE_SCHEMA).option(*size).parquet(_stream_path(spark, path))
-    cores = spark.sparkContext.defaultParallelism
+    if not dealt:
+        return lines
     fs, jpath = _fs(spark, path)
-    landed = fs.getContentSummary(jpath).getLength() if spread_small and fs.exists(jpath) else 0
-    return lines.repartition(cores) if spread_small and landed < cores * SPLIT_BYTES else lines
+    landed = fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+    tasks = max(spark.sparkContext.defaultParallelism, min(landed, BATCH_BYTES) // TASK_BYTES)
+    return lines.repartition(tasks, *LINE_PLACE)
 
 
 def first_seen(rows: DataFrame, key: str) -> DataFrame:
@@ -134,10 +137,12 @@ def ingest_receipts(spark: SparkSession, line_path: str, out: str, files_per_bat
     exactly once.
     """
     prepare(spark)
-    lines = read_line_stream(spark, line_path, files_per_batch, spread_small=False)
+    lines = read_line_stream(spark, line_path, files_per_batch, dealt=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = N.receipt_lines(spread(batch)).persist()
+        # Only rejects need the text again.
+        rejected = (F.col("parse_status") != "ok") | (F.col("invalid_detail") != "")
+        batch = N.receipt_lines(spread(batch)).withColumn("body", F.when(rejected, F.col("body"))).persist()
         try:
             rows = N.surviving(batch)
             outputs = {

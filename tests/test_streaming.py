@@ -116,3 +116,17 @@ def test_user_stream_on_odd_tables_keeps_one_null_id(spark, data_dir, scratch_di
     got = _rows(S.users_result(spark, sink))
     assert got == _rows(N.normalize_users(read_exports(spark, source)))
     assert sum(1 for r in got if r[0] is None) <= 1
+
+
+def test_a_batch_of_one_row_group_is_parsed_by_many_tasks(spark, waves, tmp_path):
+    lines = waves[2]["receipts"][0]
+    landing, sink = f"{tmp_path}/landing", f"{tmp_path}/sink"
+    lines.coalesce(1).write.parquet(landing)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        S.ingest_receipts(spark, landing, sink)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    written = spark.read.parquet(f"{sink}/receipts").groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in written) < sum(r["count"] for r in written) / 2
