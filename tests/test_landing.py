@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from receiptlake import schemas
 from receiptlake.operators import normalize as N
+from receiptlake.plans import load as L
 from receiptlake.sources import land_jsonl, read_exports
 from receiptlake.sources.exports import ExportLines, classify_lines
+from receiptlake.sources.store import TableStore
 from tests import rules_model as M
 from tests.conftest import write_exports
 from tests.test_normalize import USERS
@@ -49,19 +53,28 @@ def test_landed_lines_classify_like_the_model(spark, scratch_dir):
     assert {r.user_id for r in users.collect()} == {"u1", "u2", "u3"}
 
 
-def test_lines_of_one_row_group_are_parsed_by_many_tasks(spark, scratch_dir):
-    # A made-up table whose only row group lies in one of many splits of its file.
-    write_exports(spark, scratch_dir, receipts=[f"line {i}" for i in range(2000)])
-    path = f"{scratch_dir}/receipt_exports.parquet"
-    spark.read.parquet(path).coalesce(1).write.parquet(f"{scratch_dir}/one/receipt_exports.parquet")
-    for table in ("user_exports", "brand_exports"):
-        spark.read.parquet(f"{scratch_dir}/{table}.parquet").write.parquet(f"{scratch_dir}/one/{table}.parquet")
+@pytest.fixture()
+def one_row_group(spark, scratch_dir):
+    """Made-up receipts in a table whose only row group lies in one of many splits of its file."""
+    bodies = [f'{{"_id":{{"$oid":"r{i}"}},"userId":"u{i % 7}"}}' for i in range(2000)]
+    write_exports(spark, scratch_dir, receipts=bodies)
+    for table in schemas.EXPORT_TABLES.values():
+        spark.read.parquet(f"{scratch_dir}/{table}.parquet").coalesce(1).write.parquet(f"{scratch_dir}/one/{table}.parquet")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
-        lines = read_exports(spark, f"{scratch_dir}/one").receipts
-        tasks = lines.groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    yield f"{scratch_dir}/one"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_of_one_row_group_are_dealt_to_many_tasks(spark, one_row_group):
+    tasks = read_exports(spark, one_row_group).receipts.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 2000
     assert max(r["count"] for r in tasks) < 500
+
+
+def test_a_load_parses_one_row_group_in_many_tasks(spark, scratch_dir, one_row_group):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    lines = L.write_lines(read_exports(spark, one_row_group), store, "run")["receipts"]
+    written = lines.where("parse_status = 'ok'").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 2000
+    assert max(r["count"] for r in written) < 500
