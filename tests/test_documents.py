@@ -121,3 +121,21 @@ def test_epoch_date_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert west == east == M.epoch_day({"$date": 1609459200000})
+
+
+def test_the_kind_of_a_value_is_derived_once(spark):
+    """Every branch that asks for the schema would read the value again, for each field of each line."""
+    docs = spark.createDataFrame([('{"v": 1}',)], "body string").select(F.parse_json("body").alias("v"))
+    plan = docs.select(J.json_type(F.col("v")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant") == 1
+
+
+def test_amounts_and_quantities_that_their_text_does_not_settle(spark):
+    # Made-up values: huge and fractional numbers, the same as text, and values of other kinds.
+    bodies = [f'{{"v": {v}}}' for v in ("1e999", '"Infinity"', "2.9", '"2.9"', "1e2", "3000000000", "null", "true", "[1]")] + ["{}"]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "i int, body string").select("i", J.member(F.parse_json("body"), "v").alias("v"))
+    v = F.col("v")
+    rows = docs.select("i", J.bad_amount(v), J.amount_value(v), J.bad_quantity(v), J.quantity_value(v)).orderBy("i").collect()
+    good = {r[0]: r[2] for r in rows if not r[1]}
+    assert good == {0: float("inf"), 2: 2.9, 3: 2.9, 4: 100.0, 5: 3e9, 9: 0.0}
+    assert {r[0]: r[4] for r in rows if not r[3]} == {2: 2, 4: 100, 9: 1}
